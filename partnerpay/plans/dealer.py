@@ -50,7 +50,7 @@ STATEMENT_KEYS = [
     "tariff_code", "tariff_desc", "addon_name", "ind_rep_addon_value", "first_name", "last_name",
     "sold_by_dealer_code", "partner_code", "partner_name", "order_id", "line_number", "subline_number",
     "contract_type", "commitment_type", "service_type", "adhoc_trans", "tenure", "payg_topup_dt", "txn_ref_no",
-    "ban", "channel", "channel_full_name", "customer_status",
+    "ban", "channel", "channel_full_name", "customer_status", "business_event_type",
 ]
 
 
@@ -78,7 +78,8 @@ def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame,
     joined = joined.join(events, on="event_type_id", how="inner")
     mapping = broadcast_if_small(lob_mapping(classifiers).select(
         F.col("event_type").alias("event_type_id"), "credit_type",
-        F.col("lob").alias("lob"), F.col("service_type").alias("bus_service_type"), "business_type"))
+        F.col("lob").alias("lob"), F.col("service_type").alias("bus_service_type"), "business_type",
+        "business_event_type"))
     joined = joined.join(mapping, on=["event_type_id", "credit_type"], how="inner")
     partners = broadcast_if_small(latest_partners(participants).select(
         F.col("partner_code").alias("credit_partner_code"), "partner_name"))
@@ -139,7 +140,7 @@ def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame,
         F.col("extended_attribute_14").alias("ind_rep_mrc"),
         F.col("extended_attribute_15").alias("mrc_less_vat"),
         F.col("generic_attribute_15").alias("customer_type"),
-        "comments", "business_type",
+        "comments", "business_type", "business_event_type",
         F.col("generic_attribute_22").alias("service_type"),
         F.when(event == PAYG_ACTIVATION_EVENT, F.col("compensation_date")).alias("payg_topup_dt"),
         F.col("generic_attribute_25").alias("txn_ref_no"),

@@ -75,20 +75,21 @@ def deposit_commission(deposits: DataFrame, participants: DataFrame, kind: str,
 
 
 def volume_bonus_deposits(deposits: DataFrame, incentives: DataFrame, participants: DataFrame,
-                          periods: DataFrame, anchor: str) -> DataFrame:
-    """Year-to-date PAYG deposits of partners holding a non-zero
-    volume-adjustment incentive, flagged ``Volume Bonus``.
+                          periods: DataFrame, anchor: str, feed: str = "PAYG") -> DataFrame:
+    """Year-to-date deposits of one feed (PAYG by default) of partners
+    holding a non-zero volume-adjustment incentive of that feed, flagged
+    ``Volume Bonus``.
 
     Incentive holders are found with a semi join on partner, so each deposit
     counts once however many qualifying incentives the partner has.
     """
     anchor_month = monthly_start(F.lit(anchor))
     trimmed = F.trim("period")
-    d = deposits.where((F.col("feed") == "PAYG") & trimmed.endswith("M"))
+    d = deposits.where((F.col("feed") == feed) & trimmed.endswith("M"))
     month = monthly_start(trimmed)
     d = d.where((month >= F.trunc(anchor_month, "year")) & (month <= anchor_month))
     holders = incentives.where(
-        (F.col("feed") == "PAYG") & F.upper("incentive_output_name").like("%VOLUME_ADJUSTMENT_BP%")
+        (F.col("feed") == feed) & F.upper("incentive_output_name").like("%VOLUME_ADJUSTMENT_BP%")
         & F.col("incentive_amount").isNotNull() & (F.col("incentive_amount") != 0)).select("partner_code")
     d = d.join(holders, on="partner_code", how="left_semi")
     partners = broadcast_if_small(latest_partners(participants).select("partner_code", "partner_name"))
@@ -99,7 +100,7 @@ def volume_bonus_deposits(deposits: DataFrame, incentives: DataFrame, participan
         F.col("startdate").alias("period_start_date"),
         F.col("period").alias("transaction_month"),
         F.date_format(F.add_months("enddate", 1), "MMMM yyyy").alias("payment_month"),
-        F.lit("PAYG").alias("bus_service_type"),
+        F.lit(feed).alias("bus_service_type"),
         F.col("ga1_line_type_desc").alias("lob"),
         "partner_code", "partner_name",
         F.col("deposit_amount").alias("volume_bonus"),
