@@ -152,3 +152,18 @@ select * from event_types where insert_ts = (select max(insert_ts) from event_ty
 """
 
 PUBLISH_REFERENCE_COPY_SQL = "select * from classifiers"
+
+
+def run_read_external_query(spark: SparkSession, base: str) -> DataFrame:
+    """The trigger list read through the generic external-query reader.
+
+    The reader takes any Spark source format with its options; against a
+    warehouse it is ``jdbc`` with the query pushed down as a subquery and a
+    partitioned parallel read. Here the trigger list is read from its stored
+    table through the same call.
+    """
+    from partnerpay.sources.schemas import schema
+    from partnerpay.sources.tables import read_query
+
+    df = read_query(spark, "parquet", {"path": f"{base.rstrip('/')}/run_requests.parquet"})
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema("run_requests").fields])
