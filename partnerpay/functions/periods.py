@@ -53,7 +53,7 @@ def parse_period(label: Column | str) -> Column:
     month = F.when(monthly, m_month).when(mid, d_month)
     year = F.when(monthly, m_year).when(mid, d_year)
     week = F.when(mid, F.upper(F.regexp_extract(s, MIDMONTH_RE, 3)))
-    mon = F.element_at(month_abbr, month)
+    mon = F.try_element_at(month_abbr, month)
     yyyy = F.lpad(year.cast("string"), 4, "0")
     return F.struct(
         F.when(monthly, F.lit("monthly")).when(mid, F.lit("mid-month")).alias("kind"),

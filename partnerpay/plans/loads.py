@@ -167,3 +167,38 @@ def run_read_external_query(spark: SparkSession, base: str) -> DataFrame:
 
     df = read_query(spark, "parquet", {"path": f"{base.rstrip('/')}/run_requests.parquet"})
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema("run_requests").fields])
+
+
+# Partner master lines of the payment-system file, in field order.
+PARTNER_FILE_FIELDS = ["genericattribute12", "lastname", "genericattribute1", "genericattribute2",
+                       "genericattribute3", "genericattribute6", "genericattribute7"]
+
+
+def partner_master_lines(participants: DataFrame) -> DataFrame:
+    """One tilde-delimited line per participant row (repeats kept)."""
+    fields = [F.col(c) for c in PARTNER_FILE_FIELDS] + [
+        F.col("genericnumber1").cast("string"), F.date_format("removedate", "yyyy-MM-dd")]
+    return sinks.delimited_lines(participants, fields)
+
+
+def run_tilde_delimited_file(spark: SparkSession, base: str) -> DataFrame:
+    """Write the partner master file (headerless, unquoted, nothing when
+    empty) and return its lines."""
+    lines = partner_master_lines(Tables(spark, base).participants)
+    sinks.write_delimited(lines, f"{sinks.Store(spark).location}/files/partner_master")
+    return lines
+
+
+TILDE_DELIMITED_FILE_SQL = r"""
+select concat_ws('~',
+  coalesce(regexp_replace(genericattribute12, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(lastname, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(genericattribute1, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(genericattribute2, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(genericattribute3, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(genericattribute6, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(regexp_replace(genericattribute7, '([\\~"\n\r])', '\\\1', 'g'), ''),
+  coalesce(cast(genericnumber1 as varchar), ''),
+  coalesce(strftime(removedate, '%Y-%m-%d'), '')) as line
+from participants
+"""

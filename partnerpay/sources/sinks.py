@@ -242,7 +242,7 @@ def escape_field(c: Column, sep: str = "~") -> Column:
     """Precede backslash, the separator, double quote, LF and CR with a
     backslash; null becomes the empty string."""
     specials = "\\\\" + "".join("\\" + ch if ch in "^$.|?*+()[]{}-" else ch for ch in sep) + '"\n\r'
-    return F.coalesce(F.regexp_replace(c.cast("string"), f"([{specials}])", r"\\\\$1"), F.lit(""))
+    return F.coalesce(F.regexp_replace(c.cast("string"), f"([{specials}])", r"\\$1"), F.lit(""))
 
 
 def delimited_lines(df: DataFrame, fields: Sequence[Column | str], sep: str = "~") -> DataFrame:
