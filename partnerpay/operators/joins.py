@@ -83,11 +83,14 @@ def totals_on_rows(rows: DataFrame, keys: Sequence[str], value: str, total: str)
 
     Computed as a partial aggregate joined back rather than a window, so a
     hot group (one partner can hold a third of all rows) is summed map-side
-    instead of being gathered into one task. Null keys form one group.
+    instead of being gathered into one task. Null keys form one group. The
+    join back is left to adaptive execution: the aggregate's measured size
+    decides between a broadcast and a shuffle join (with skew splitting),
+    without an extra pass to count it first.
     """
     sums = rows.groupBy(*keys).agg(F.sum(value).alias(total))
     cond = [rows[k].eqNullSafe(sums[k]) for k in keys]
-    return rows.join(broadcast_if_small(sums), on=cond, how="left").drop(*[sums[k] for k in keys])
+    return rows.join(sums, on=cond, how="left").drop(*[sums[k] for k in keys])
 
 
 def dense_rank_on_rows(rows: DataFrame, keys: Sequence[str], order_col: str, rank: str) -> DataFrame:
@@ -98,5 +101,5 @@ def dense_rank_on_rows(rows: DataFrame, keys: Sequence[str], order_col: str, ran
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
     ranked = distinct.withColumn(rank, F.dense_rank().over(w).cast("int"))
     cond = [rows[k].eqNullSafe(ranked[k]) for k in [*keys, order_col]]
-    return rows.join(broadcast_if_small(ranked), on=cond, how="left").drop(
+    return rows.join(ranked, on=cond, how="left").drop(
         *[ranked[k] for k in [*keys, order_col]])

@@ -71,15 +71,18 @@ def commission_summary_view(summary: DataFrame, as_of: dt.date) -> DataFrame:
     return summary.where(F.col("transaction_month").isin(months)).select(*VIEW_COLUMNS)
 
 
-def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date, feed: str,
-                store: sinks.Store | None = None) -> DataFrame:
+def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date,
+                feeds: tuple[str, ...] = ("PAYG", "PAYM")) -> DataFrame:
+    """Both feeds' summaries from one pass of details and statement."""
     t = Tables(spark, base)
     months = year_to_date_labels(anchor)
-    details = (dealer.stored_details(spark, store, base, months, as_of) if store is not None
-               else dealer.details_for(spark, base, months, as_of))
-    statement = dealer.dealer_statement(details, months, as_of)
-    vb = dep.volume_bonus_deposits(t.deposits, t.incentives, t.participants, t.periods, anchor, feed)
-    return commission_summary(statement, vb, feed)
+    statement = dealer.dealer_statement(dealer.details_for(spark, base, months, as_of), months, as_of)
+    out = None
+    for feed in feeds:
+        vb = dep.volume_bonus_deposits(t.deposits, t.incentives, t.participants, t.periods, anchor, feed)
+        part = commission_summary(statement, vb, feed)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # Jobs over a data folder -------------------------------------------------
@@ -87,7 +90,7 @@ def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date, fee
 def run_commission_summary(spark: SparkSession, base: str, anchor: str = DEFAULT_PERIOD,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     store = sinks.Store(spark)
-    rows = summary_for(spark, base, anchor, as_of, "PAYG").unionByName(summary_for(spark, base, anchor, as_of, "PAYM"))
+    rows = summary_for(spark, base, anchor, as_of)
     name = store.create("commission_summary", rows.withColumnRenamed("transaction_month", "period").schema,
                         partition_by=["period"])
     sinks.replace_period_range(spark, name, rows.withColumnRenamed("transaction_month", "period"),

@@ -133,7 +133,13 @@ def replace_period(spark: SparkSession, table: str, rows: DataFrame, period: str
 
 def replace_period_range(spark: SparkSession, table: str, rows: DataFrame, periods: Iterable[str],
                          period_col: str = "period") -> None:
-    """Replace every listed period, clearing those that now have no rows."""
+    """Replace every listed period, clearing those that now have no rows.
+
+    The rows are checkpointed once (to the shared checkpoint folder) so each
+    period's overwrite reads them instead of recomputing their plan."""
+    periods = list(periods)
+    if len(periods) > 1:
+        rows = rows.where(F.col(period_col).isin(periods)).checkpoint()
     for period in periods:
         replace_period(spark, table, rows, period, period_col)
 
