@@ -213,8 +213,8 @@ def update_matched(spark: SparkSession, table: str, keys: DataFrame, on: Sequenc
     matched = F.coalesce(F.col("_hit"), F.lit(False))
     if condition is not None:
         matched = matched & F.coalesce(condition, F.lit(False))
-    updated = joined.withColumns({c: F.when(matched, v).otherwise(F.col(c)) for c, v in sets.items()})
-    updated = updated.withColumn("_matched", matched)
+    flagged = joined.withColumn("_matched", matched)
+    updated = flagged.withColumns({c: F.when(F.col("_matched"), v).otherwise(F.col(c)) for c, v in sets.items()})
     if parts:
         touched = updated.where("_matched").select(*parts).distinct()
         updated = updated.join(touched, on=parts, how="left_semi")

@@ -241,3 +241,16 @@ def test_invoice_display_text(spark):
                                "v decimal(28,4), r decimal(13,6)")
     out = [tuple(r) for r in df.select(invoices.money_text(F.col("v")), invoices.percent_text(F.col("r"))).collect()]
     assert out == [("(1,234.50)", "20%"), ("0.01", "17.5%"), ("", "0%")]
+
+
+def test_conditional_update_sees_values_before_the_update(spark):
+    store = sinks.Store(spark)
+    rows = spark.createDataFrame([("f1", "N"), ("f2", "N"), ("f3", "Y")], "source_file string, processed string")
+    t = store.create("inbox", rows.schema, partition_by=["source_file"])
+    sinks.full_refresh(spark, t, rows)
+    keys = spark.createDataFrame([("f1",), ("f3",)], "source_file string")
+    for _ in range(2):
+        sinks.update_matched(spark, t, keys, ["source_file"], {"processed": F.lit("Y")},
+                             condition=F.col("processed") == "N")
+    assert sorted(tuple(r) for r in spark.table(t).select("source_file", "processed").collect()) == [
+        ("f1", "Y"), ("f2", "N"), ("f3", "Y")]
