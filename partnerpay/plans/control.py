@@ -211,7 +211,7 @@ def run_next_run_number(spark: SparkSession, base: str) -> DataFrame:
     return next_run_number(mails.select(subject_parts("mail_subject")["file_sequence"].alias("run_no")))
 
 
-# Reference SQL (DuckDB, tables as views under their names) ---------------
+# Expected results as DuckDB SQL (tables as views under their names) ------
 
 PERIOD_RUN_TRIGGER_SQL = """
 with r as (select distinct run_id, period_name, period_type, run_timestamp from run_requests),

@@ -132,7 +132,7 @@ def run_credits_with_period_bounds(spark: SparkSession, base: str) -> DataFrame:
     return credits_with_period_bounds(t.credits, t.periods)
 
 
-# Reference SQL (DuckDB, tables as views under their names) ---------------
+# Expected results as DuckDB SQL (tables as views under their names) ------
 
 CREDIT_SALE_MATCH_SQL = """
 select c.creditseq, c.order_id, c.line, c.subline, c.event_type, c.period, c.credit_type,

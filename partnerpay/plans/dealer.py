@@ -57,7 +57,7 @@ STATEMENT_KEYS = [
 def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame, classifiers: DataFrame,
                    participants: DataFrame, periods: DataFrame, period_names: Sequence[str],
                    as_of: dt.date) -> DataFrame:
-    """One enriched row per credit of the periods (R2).
+    """One enriched row per credit of the periods.
 
     Inner joins to the sale, the event type and the mapping (unmapped credits
     drop); left joins to the credit's partner and the period's latest
@@ -159,7 +159,7 @@ def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame,
 def dealer_statement(details: DataFrame, period_names: Sequence[str], as_of: dt.date) -> DataFrame:
     """Credits of each transaction grouped on the statement columns and
     pivoted into fifteen bonus buckets (largest credit per bucket) plus the
-    total payment (R3)."""
+    total payment."""
     rows = details.where(F.col("period_name").isin(list(period_names)))
     flags = bucket_flags(STATEMENT_BUCKETS, "credit_type")
     buckets = [F.max(F.when(flag, F.col("credit_val"))).alias(name) for name, flag in flags.items()]
@@ -206,7 +206,7 @@ def _nz(name: str) -> Column:
 
 
 def dealer_extract(statement: DataFrame, feed: str, period: str) -> DataFrame:
-    """Payable statement rows of one feed and period, in extract columns (R4).
+    """Payable statement rows of one feed and period, in extract columns.
 
     Source is compared raw (a null source is not kept); the tariff and
     add-on bonuses add their buckets with nulls as 0.
@@ -238,7 +238,7 @@ SUMMARY_SUMMED = list(SUMMARY_BUCKETS)
 
 def dealer_summary(details: DataFrame, period_names: Sequence[str]) -> DataFrame:
     """Quantity, ten bonus buckets and a subtotal per period, product,
-    tariff, partner, commitment and service type, each also per unit (R5).
+    tariff, partner, commitment and service type, each also per unit.
 
     Per-unit values divide by the group's distinct transactions. Credits are
     first summed per transaction (map-side combined), then transactions are
@@ -277,7 +277,7 @@ CONTRACT_KEYS = [
 
 def contract_economics(details: DataFrame, period_names: Sequence[str]) -> DataFrame:
     """Subsidy, revenue share, commission and net monthly charge after
-    subsidy per pay-monthly contract (R6). All derived values are null when
+    subsidy per pay-monthly contract. All derived values are null when
     the contract term is null or 0."""
     rows = details.where(F.col("period_name").isin(list(period_names)) & (F.col("feed") == "PAYM")
                          & (norm("source") != "LEGACY"))

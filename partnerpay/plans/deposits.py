@@ -171,7 +171,7 @@ def run_volume_bonus_deposits(spark: SparkSession, base: str, anchor: str = DEFA
     return volume_bonus_deposits(t.deposits, t.incentives, t.participants, t.periods, anchor)
 
 
-# Reference SQL (DuckDB, tables as views under their names) ---------------
+# Expected results as DuckDB SQL (tables as views under their names) ------
 
 DEPOSITS_BOTH_FEEDS_DISTINCT_SQL = "select distinct * from deposits"
 

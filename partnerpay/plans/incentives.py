@@ -149,7 +149,7 @@ def run_commission_variance(spark: SparkSession, base: str, as_of: dt.date = DEF
     return write_full_report(spark, sinks.Store(spark), "commission_variance", rows)
 
 
-# Reference SQL (DuckDB, tables as views under their names) ---------------
+# Expected results as DuckDB SQL (tables as views under their names) ------
 
 INCENTIVE_TO_DATE_TOTALS_SQL = """
 with m as (

@@ -118,7 +118,7 @@ def run_publish_reference_copy(spark: SparkSession, base: str) -> DataFrame:
     return publish_copy(spark, sinks.Store(spark), Tables(spark, base).classifiers, "classifiers_report", times=2)
 
 
-# Reference SQL (DuckDB, tables as views under their names) ---------------
+# Expected results as DuckDB SQL (tables as views under their names) ------
 
 REPLACE_PERIOD_SQL = """
 select * from deposits where period is distinct from 'April 2026 M'

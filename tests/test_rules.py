@@ -211,6 +211,7 @@ def test_invoice_kind_spellings(spark):
 
 
 def test_body_cleaning(spark):
+    # Mail bodies made up for the test.
     df = spark.createDataFrame([("<p>CAUTION: x</p><p>Approved</p><p>Regards</p><p>A</p>",), (None,),
                                 ("<style>p{}</style><div>Hi &amp; bye</div><!-- c --><p>Thanksgiving plan</p>",)],
                                "b string")
@@ -223,6 +224,7 @@ def test_reply_prefixes(spark):
 
 
 def test_subject_parts(spark):
+    # Subjects made up for the test.
     df = spark.createDataFrame([("Commission Payment File Generation 06/05/2026 APR2026D 12",),
                                 ("commission payment file generation 2025-11-01 october 2025 m 17",),
                                 ("Commission Payment File Generation 2025-05-09 19",)], "s string")
