@@ -71,7 +71,7 @@ def standard_rules(text_col: str = "text") -> list[Rule]:
     text, words = F.coalesce(F.col(text_col), F.lit("")), F.greatest("n_words", F.lit(1))
     return [
         Rule("symbols", F.col("n_symbols") > 0.4 * words),
-        Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
+        Rule("repeated lines", F.col("n_dup_lines") > 0.5 * F.col("n_lines")),
         Rule("word length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 20 * words)),
         Rule("exclamations", F.regexp_count(text, F.lit("!!")) > 0.4 * words),
         Rule("few letters", F.regexp_count(text, F.lit(r"\p{L}")) < 0.5 * F.col("word_chars")),

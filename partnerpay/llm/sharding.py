@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from partnerpay.llm.rows import number_rows, stored, text_key
 
-# Groups of at least this share of a shard move in part; smaller ones move as a whole or stay.
-_LARGE_SHARE = 0.02
+# Groups of at least this share of a shard start in as few shards as can hold them and move in part; smaller ones move as a whole or stay.
+_LARGE_SHARE = 0.1
 # While groups gather, a shard may hold this much more than its even part.
-_SLACK = 1.05
+_SLACK = 1.1
 # A shard that admits less than this share of the moves is full.
 _BLOCKED_BELOW = 0.05
 
@@ -60,7 +60,7 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> Data
     """
     blocked: set[int] = set()
     for turn in range(rounds):
-        # A group gathers in the fullest of its shards; those that admit nothing more keep what they hold.
+        # A group gathers in the fullest of its shards; those that admitted nothing in the last round keep what they hold.
         is_open = ~F.col("shard").isin(*blocked) if blocked else F.lit(True)
         open_cells = cells.filter(is_open)
         goals = open_cells.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard").alias("draw"), "shard")).getField("shard").alias("goal"))
@@ -70,7 +70,7 @@ def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> Data
         if not wanted:
             break
         share = admissions(held, wanted, _SLACK * capacity)
-        blocked |= {t for t, a in share.items() if a < _BLOCKED_BELOW}
+        blocked = {t for t, a in share.items() if a < _BLOCKED_BELOW}
         admitted = F.element_at(F.array(*[F.lit(share.get(s, 0.0)) for s in range(shards)]), F.col("goal") + 1)
         drawn = F.pmod(F.xxhash64("link", "shard", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
         leaving = F.when(~F.col("moves"), 0).when(F.col("n") >= _LARGE_SHARE * capacity, F.round(F.col("n") * admitted)).otherwise(F.when(drawn < admitted, F.col("n")).otherwise(0))
@@ -95,19 +95,25 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     ranked = number_rows(base, "link", ["id", "size"], "member")
     start = F.pmod(F.xxhash64("id", "link"), F.lit(shards)).cast("int")
     cells = ranked.groupBy("link", start.alias("shard")).agg(F.count("*").alias("n"))
-    linked = cells.groupBy("link").agg(F.sum("n").alias("all")).filter("all > 1").select("link")
     total = ranked.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    cells = propagate(stored(cells.join(linked, "link", "left_semi")), shards, max(1, total // shards), rounds)
+    capacity = max(1, quotas[0])
+    sizes = cells.groupBy("link").agg(F.sum("n").alias("all")).filter("all > 1")
+    is_large = F.col("all") >= _LARGE_SHARE * capacity
+    part = F.explode(F.expr(f"sequence(0L, (all - 1) div {capacity})"))
+    large = (sizes.filter(is_large).select("link", "all", part.alias("part"))
+             .select("link", F.pmod(F.xxhash64("link") + F.col("part"), F.lit(shards)).cast("int").alias("shard"), F.least(F.lit(capacity), F.col("all") - F.col("part") * capacity).alias("n")))
+    cells = propagate(stored(cells.join(sizes.filter(~is_large), "link", "left_semi").unionByName(large)), shards, capacity, rounds)
 
     # Members take the places of their group's cells in order; a group has at most one cell in each shard.
-    spans = cells.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"))
+    spans = cells.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"), F.sum("n").alias("all"))
     walk = F.aggregate("cells", F.struct(F.col("member").alias("left"), F.lit(-1).alias("shard")),
                        lambda seen, c: F.when(seen["shard"] >= 0, seen).otherwise(F.struct((seen["left"] - c["n"]).alias("left"), F.when(seen["left"] < c["n"], c["shard"]).otherwise(-1).alias("shard"))))
     labelled = (ranked.join(spans, "link", "left")
-                .select("id", "size", "text_crc32", "link", F.coalesce(walk["shard"], start).alias("label"), F.col("cells").isNull().alias("single")))
+                .select("id", "size", "text_crc32", "link", F.coalesce(walk["shard"], start).alias("label"), F.coalesce(-F.col("all"), F.lit(0)).alias("rank")))
 
-    placed = number_rows(labelled, "label", ["single", "link", "id", "size"], "place")
+    # Large groups come first, so rows past a quota belong to small groups or none.
+    placed = number_rows(labelled, "label", ["rank", "link", "id", "size"], "place")
     held = {r["label"]: r["count"] for r in placed.groupBy("label").count().collect()}
     loads = [held.get(s, 0) for s in range(shards)]
     over = [max(0, n - q) for n, q in zip(loads, quotas, strict=True)]

@@ -6,6 +6,8 @@ overlapping windows of a text; the worst window gives the score of the text.
 The network is trained in numpy on a bounded sample of labelled documents.
 """
 
+from __future__ import annotations
+
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,10 +24,13 @@ LETTER_ROWS = 1 << 14
 WORD_BYTES = 24
 MOST_WORDS = 20_000
 # Labelled documents of each class to train on, chosen by a hash of the id.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1500
+STEPS = 240
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]{1,%d}" % WORD_BYTES)
 _KNOWN_AT_ONCE = 300_000
-_WINDOWS_AT_ONCE = 4096
+_WINDOWS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 100_000
+_STRETCH = 1024 * STRIDE
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -37,22 +42,49 @@ def windows_of(n: int) -> np.ndarray:
     return np.arange(0, max(1, n - WINDOW + STRIDE), STRIDE)
 
 
-def letter_rows(words: list[bytes]) -> np.ndarray:
-    """Rows of the letter table for each word: its sequences of three to five letters, edges marked; 0 where there is none."""
-    raw = np.zeros((len(words), WORD_BYTES + 2 + 4), np.uint32)
-    raw[:, 1:WORD_BYTES + 1] = np.array(words, f"S{WORD_BYTES}").view(np.uint8).reshape(len(words), WORD_BYTES)
-    size = np.fromiter(map(len, words), np.int64, len(words))
-    raw[:, 0] = 1
-    raw[np.arange(len(words)), size + 1] = 1
-    found = []
-    at = np.arange(WORD_BYTES + 2)
-    code = raw[:, :WORD_BYTES + 2]
-    for k in range(2, 6):
-        code = code * np.uint32(0x01000193) ^ raw[:, k - 1:k - 1 + WORD_BYTES + 2]
-        if k > 2:
-            rows = 1 + (code * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(LETTER_ROWS - 1)
-            found.append(np.where(at[None] + k <= size[:, None] + 2, rows, 0))
-    return np.concatenate(found, axis=1)
+class Letters:
+    """Rows of the letter table for many words: sequences of three to five letters with the word's edges marked.
+
+    ``rows`` has the sequences of all words one after another, ``starts`` each
+    word's first and ``scale`` the factor for its sum. An empty word is row 0.
+    """
+
+    def __init__(self, words: list[bytes]):
+        width, n = WORD_BYTES + 2, len(words)
+        raw = np.zeros((n, width + 4), np.uint32)
+        raw[:, 1:WORD_BYTES + 1] = np.array(words, f"S{WORD_BYTES}").view(np.uint8).reshape(n, WORD_BYTES)
+        size = np.fromiter(map(len, words), np.int64, n)
+        raw[:, 0] = 1
+        raw[np.arange(n), size + 1] = 1
+        found = np.zeros((n, 3, width), np.int64)
+        code = raw[:, :width]
+        for k in range(2, 6):
+            code = code * np.uint32(0x01000193) ^ raw[:, k - 1:k - 1 + width]
+            if k > 2:
+                found[:, k - 3] = 1 + (code * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(LETTER_ROWS - 1)
+        there = (np.arange(width) + np.array([[3], [4], [5]]))[None] <= size[:, None, None] + 2
+        there[size == 0] = False
+        there[size == 0, 0, 0] = True
+        found[size == 0] = 0
+        counts = there.sum(axis=(1, 2))
+        self.rows, self.starts = found[there], np.cumsum(counts) - counts
+        self.counts, self.scale = counts, (counts ** -0.5).astype(np.float32)[:, None]
+
+    def sums(self, table: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(table[self.rows], self.starts, axis=0) * self.scale
+
+    def pick(self, words: np.ndarray) -> Letters:
+        """The same for a choice of the words."""
+        chosen = object.__new__(Letters)
+        chosen.counts, chosen.scale = self.counts[words], self.scale[words]
+        chosen.starts = np.cumsum(chosen.counts) - chosen.counts
+        chosen.rows = self.rows[np.repeat(self.starts[words] - chosen.starts, chosen.counts) + np.arange(chosen.counts.sum())]
+        return chosen
+
+
+def added(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows with ``values`` added at ``rows``."""
+    return np.stack([np.bincount(rows, v, size) for v in values.T], axis=1).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -73,9 +105,8 @@ class Network:
         self.p["words"][0] = 0
         self.p["letters"][0] = 0
 
-    def inputs(self, word_rows: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        shares = 1 / np.maximum((letters > 0).sum(axis=1, keepdims=True), 1) ** 0.5
-        return self.p["words"][word_rows] + self.p["letters"][letters].sum(axis=1) * shares.astype(np.float32)
+    def inputs(self, word_rows: np.ndarray, letters: Letters) -> np.ndarray:
+        return self.p["words"][word_rows] + letters.sums(self.p["letters"])
 
     def read(self, gates: np.ndarray, mask: np.ndarray, side: str, keep: list | None = None) -> np.ndarray:
         """Hidden states (steps, windows, HIDDEN) of one direction from its projected inputs (steps, windows, 3 HIDDEN)."""
@@ -101,7 +132,7 @@ class Network:
         pooled = (share[:, :, None] * states).sum(axis=0)
         return pooled @ self.p["out"] + self.p["bias"][0], share, pooled
 
-    def gradients(self, word_rows: np.ndarray, letters: np.ndarray, at: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, word_rows: np.ndarray, letters: Letters, at: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss; ``at`` (steps, windows) points into the distinct words."""
         x = self.inputs(word_rows, letters)
         kept: dict[str, list] = {"f": [], "b": []}
@@ -129,15 +160,11 @@ class Network:
                 d_hu = np.concatenate([d_z, d_r, d_new * r], axis=1)
                 g[f"u{s}"] += h.T @ d_hu
                 d_h = np.where(there, d_h * (1 - z), d_h) + d_hu @ u.T
-            flat = np.zeros((len(x), 3 * HIDDEN), np.float32)
-            np.add.at(flat, at.ravel(), d_gates.reshape(-1, 3 * HIDDEN))
+            flat = added(at.ravel(), d_gates.reshape(-1, 3 * HIDDEN), len(x))
             g[f"c{s}"], g[f"w{s}"] = flat.sum(axis=0), x.T @ flat
             d_x += flat @ w.T
-        g["words"] = np.zeros_like(self.p["words"])
-        np.add.at(g["words"], word_rows, d_x)
-        g["letters"] = np.zeros_like(self.p["letters"])
-        shares = 1 / np.maximum((letters > 0).sum(axis=1, keepdims=True), 1) ** 0.5
-        np.add.at(g["letters"], letters.ravel(), np.repeat((d_x * shares).astype(np.float32), letters.shape[1], axis=0))
+        g["words"] = added(word_rows, d_x, len(self.p["words"]))
+        g["letters"] = added(letters.rows, np.repeat(d_x * letters.scale, letters.counts, axis=0), LETTER_ROWS)
         g["words"][0] = 0
         g["letters"][0] = 0
         return g
@@ -152,50 +179,60 @@ class Scorer:
 
     def _forget(self) -> None:
         self.rows: dict[bytes, int] = {}
-        self.gates = {s: np.zeros((1, 3 * HIDDEN), np.float32) for s in "fb"}
+        self.gates = {s: np.zeros((_KNOWN_AT_ONCE, 3 * HIDDEN), np.float32) for s in "fb"}  # row 0 is no word
 
     def _learn(self, words: set[bytes]) -> None:
+        if len(self.rows) + len(words) >= _KNOWN_AT_ONCE:
+            self._forget()
         new = [w for w in words if w not in self.rows]
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            x = self.net.inputs(np.array([self.net.known.get(w, 0) for w in part]), letter_rows(part))
-            self.rows.update(zip(part, range(len(self.gates["f"]), len(self.gates["f"]) + len(part)), strict=True))
+        for i in range(0, len(new), 10_000):
+            part = new[i:i + 10_000]
+            x = self.net.inputs(np.array([self.net.known.get(w, 0) for w in part]), Letters(part))
+            start = len(self.rows) + 1
+            self.rows.update(zip(part, range(start, start + len(part)), strict=True))
             for s in "fb":
-                self.gates[s] = np.concatenate([self.gates[s], x @ self.net.p[f"w{s}"] + self.net.p[f"c{s}"]])
+                self.gates[s][start:start + len(part)] = x @ self.net.p[f"w{s}"] + self.net.p[f"c{s}"]
 
     def windows(self, at: np.ndarray, mask: np.ndarray) -> np.ndarray:
         states = np.concatenate([self.net.read(self.gates[s][at], mask, s) for s in "fb"], axis=2)
         return sigmoid(self.net.pool(states, mask)[0])
 
-    def window_scores(self, texts) -> list[np.ndarray]:
-        """The scores of all windows of each text."""
-        out: list[np.ndarray] = []
-        ready: list[np.ndarray] = []
-        waiting = 0
-
-        def flush():
-            nonlocal waiting, ready
-            if ready:
-                at = np.concatenate(ready).T
-                scores = np.concatenate([self.windows(at[:, i:i + _WINDOWS_AT_ONCE], at[:, i:i + _WINDOWS_AT_ONCE] > 0) for i in range(0, at.shape[1], _WINDOWS_AT_ONCE)])
-                out.extend(np.split(scores, np.cumsum([len(r) for r in ready])[:-1]))
-            ready, waiting = [], 0
+    def _part_windows(self, words: list[bytes]) -> np.ndarray:
+        """The known words of each window of a stretch of text."""
+        starts = windows_of(len(words))
+        ids = np.zeros(starts[-1] + WINDOW, np.int64)
+        ids[:len(words)] = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        return ids[starts[:, None] + np.arange(WINDOW)]
 
+    def window_scores(self, texts) -> Iterator[np.ndarray]:
+        """The scores of all windows of each text, computed for many texts at a time."""
+        group: list[list[bytes]] = []
+        size = 0
         for text in texts:
-            words = words_of(text)
-            if len(self.rows) > _KNOWN_AT_ONCE:
-                flush()
-                self._forget()
-            self._learn(set(words))
-            starts = windows_of(len(words))
-            ids = np.zeros(starts[-1] + WINDOW, np.int64)
-            ids[:len(words)] = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-            ready.append(ids[starts[:, None] + np.arange(WINDOW)])
-            waiting += len(starts)
-            if waiting >= _WINDOWS_AT_ONCE:
-                flush()
-        flush()
-        return out
+            group.append(words_of(text))
+            size += len(group[-1])
+            if size >= _WORDS_AT_ONCE:
+                yield from self._group_scores(group)
+                group, size = [], 0
+        if group:
+            yield from self._group_scores(group)
+
+    def _group_scores(self, group: list[list[bytes]]) -> list[np.ndarray]:
+        # A very long text is read in stretches that overlap like its windows.
+        stretches = [(i, words[k:k + _STRETCH + WINDOW - STRIDE]) for i, words in enumerate(group) for k in range(0, max(1, len(words) - (WINDOW - STRIDE)), _STRETCH)]
+        found: list[list[np.ndarray]] = [[] for _ in group]
+        ends = np.cumsum([len(words) for _, words in stretches])
+        for k in range(int(ends[-1]) // _WORDS_AT_ONCE + 1):
+            part = [s for s, end in zip(stretches, ends, strict=True) if end // _WORDS_AT_ONCE == k]
+            if not part:
+                continue
+            self._learn(set().union(*[words for _, words in part]))
+            tables = [self._part_windows(words) for _, words in part]
+            at = np.concatenate(tables).T
+            scores = np.concatenate([self.windows(at[:, i:i + _WINDOWS_AT_ONCE], at[:, i:i + _WINDOWS_AT_ONCE] > 0) for i in range(0, at.shape[1], _WINDOWS_AT_ONCE)])
+            for (i, _), values in zip(part, np.split(scores, np.cumsum([len(t) for t in tables])[:-1]), strict=True):
+                found[i].append(values)
+        return [np.concatenate(x) for x in found]
 
     def scores(self, texts) -> np.ndarray:
         return np.array([s.max() for s in self.window_scores(texts)])
@@ -206,16 +243,16 @@ def _telling_letters(docs: list[list[bytes]], labels: np.ndarray) -> np.ndarray:
     seen = {1: np.ones(LETTER_ROWS), 0: np.ones(LETTER_ROWS)}
     for words, label in zip(docs, labels, strict=True):
         if words:
-            seen[int(label)][np.unique(letter_rows(sorted(set(words))))] += 1
+            seen[int(label)][np.unique(Letters(sorted(set(words))).rows)] += 1
     return np.log(seen[1] / (labels.sum() + 2)) - np.log(seen[0] / ((1 - labels).sum() + 2))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Network:
+def fit(texts: list[str | None], labels: np.ndarray, steps: int = STEPS, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Network:
     """Train on labelled documents.
 
-    A toxic document has at least one toxic window. The first rounds take the
-    window with the most telling letters; later rounds take the one that the
-    network itself finds worst. Clean documents give their worst and a random one.
+    A toxic document has at least one toxic window. At first that is the window
+    with the most telling letters, later the one that the network itself finds
+    worst. Clean documents give their worst and a random window.
     """
     docs = [words_of(t) for t in texts]
     counts = Counter(w for words in docs for w in set(words))
@@ -225,13 +262,14 @@ def fit(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int
         net.p["out"][:] = 0
         net.p["bias"][:] = 6.0 if len(labels) and labels.min() else -6.0
         return net
-    vocabulary = sorted(counts)
-    rows = {w: i + 1 for i, w in enumerate(vocabulary)}
-    letters = np.concatenate([np.zeros((1, letter_rows([b"a"]).shape[1]), np.uint32), letter_rows(vocabulary)])
-    word_rows = np.array([0, *[known.get(w, 0) for w in vocabulary]])
+    vocabulary = [b"", *sorted(counts)]
+    rows = {w: i for i, w in enumerate(vocabulary)}
+    letters = Letters(vocabulary)
+    word_rows = np.array([known.get(w, 0) for w in vocabulary])
     telling = _telling_letters(docs, labels)
     telling[0] = 0
-    weight = np.concatenate([np.sort(telling[letters[i:i + 20_000]], axis=1)[:, -3:].mean(axis=1) for i in range(0, len(letters), 20_000)])
+    # A word is as telling as its most telling letters.
+    weight = np.maximum.reduceat(telling[letters.rows], letters.starts)
     spans = []
     for words in docs:
         starts = windows_of(len(words))
@@ -241,25 +279,23 @@ def fit(texts: list[str | None], labels: np.ndarray, rounds: int = 8, batch: int
     draw = np.random.default_rng(seed)
     first = {k: np.zeros_like(v) for k, v in net.p.items()}
     second = {k: np.zeros_like(v) for k, v in net.p.items()}
-    step = 0
-    for turn in range(rounds):
-        if turn < 3:
+    clean = [s for s, y in zip(spans, labels, strict=True) if not y]
+    for step in range(steps):
+        if step == 0:
             worst = [int(np.argmax(np.sort(weight[s], axis=1)[:, -3:].sum(axis=1))) for s in spans]
-        else:
+        elif step in (steps // 2, steps * 3 // 4):
             worst = [int(np.argmax(s)) for s in Scorer(net).window_scores(texts)]
-        chosen = [s[w] for s, w in zip(spans, worst, strict=True)] + [s[draw.integers(len(s))] for s, y in zip(spans, labels, strict=True) if not y]
-        target = np.concatenate([labels, np.zeros(len(chosen) - len(labels))]).astype(np.float32)
-        chosen_ids = np.array(chosen)
-        order = draw.permutation(len(chosen_ids))
-        for i in range(0, len(order), batch):
-            part = chosen_ids[order[i:i + batch]]
-            used, at = np.unique(part, return_inverse=True)
-            g = net.gradients(word_rows[used], letters[used], at.reshape(part.shape).T, part.T > 0, target[order[i:i + batch]])
-            step += 1
-            for k, v in g.items():  # Adam
-                first[k] = 0.9 * first[k] + 0.1 * v
-                second[k] = 0.999 * second[k] + 0.001 * v * v
-                net.p[k] -= (rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-7)).astype(np.float32)
+        picked = draw.integers(0, len(spans), batch * 3 // 4)
+        others = [clean[i] for i in draw.integers(0, len(clean), batch // 4)]
+        part = np.array([*[spans[i][worst[i]] for i in picked], *[s[draw.integers(len(s))] for s in others]])
+        target = np.concatenate([labels[picked], np.zeros(len(others))]).astype(np.float32)
+        used, at = np.unique(part, return_inverse=True)
+        # Half of the words are seen by their letters alone, so that unseen words are judged as well.
+        g = net.gradients(word_rows[used] * draw.integers(0, 2, len(used)), letters.pick(used), at.reshape(part.shape).T, part.T > 0, target)
+        for k, v in g.items():  # Adam
+            first[k] += 0.1 * (v - first[k])
+            second[k] += 0.001 * (v * v - second[k])
+            net.p[k] -= (rate * first[k] / (1 - 0.9 ** (step + 1)) / (np.sqrt(second[k] / (1 - 0.999 ** (step + 1))) + 1e-7)).astype(np.float32)
     return net
 
 

@@ -284,7 +284,7 @@ def test_network_gradients_match_differences():
     words = [b"alpha", b"beta", b"gamma", b"delta"]
     net = toxicity.Network({b"alpha": 1, b"beta": 2})
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
-    rows, letters = np.array([0, 1, 2, 0, 0]), np.concatenate([np.zeros((1, toxicity.letter_rows([b"a"]).shape[1]), np.int64), toxicity.letter_rows(words)])
+    rows, letters = np.array([0, 1, 2, 0, 0]), toxicity.Letters([b"", *words])
     at = draw.integers(1, 5, (6, 3))
     at[4:, 1] = 0
     labels = np.array([1.0, 0.0, 1.0])
