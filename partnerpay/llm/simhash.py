@@ -170,9 +170,11 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
     probes = None
     for k, (group, threshold) in enumerate(plan):
         # Of two values that differ, only the one without the lowest differing bit probes the other.
-        probing = (tied.select(F.col("fp").alias("from"), F.col("hub").alias("from_hub"), F.explode(_longs(_flips(group, threshold))).alias("flip"))
-                   .filter(F.col("from").bitwiseAND(F.col("flip").bitwiseAND(-F.col("flip"))) == 0)
-                   .select("from", "from_hub", F.lit(k).alias("part"), F.col("from").bitwiseAND(F.lit(masks[k]).cast("long")).bitwiseXOR(F.col("flip")).alias("value")))
+        flips = _flips(group, threshold)
+        choices = F.explode(F.arrays_zip(_longs(flips).alias("flip"), _longs([_signed(f % 2**BITS & -f) for f in flips]).alias("lowest"))).alias("probe")
+        probing = (tied.select(F.col("fp").alias("from"), F.col("hub").alias("from_hub"), choices)
+                   .filter(F.col("from").bitwiseAND(F.col("probe.lowest")) == 0)
+                   .select("from", "from_hub", F.lit(k).alias("part"), F.col("from").bitwiseAND(F.lit(masks[k]).cast("long")).bitwiseXOR(F.col("probe.flip")).alias("value")))
         probes = probing if probes is None else probes.union(probing)
     found = (probes.join(settled, (probes["part"] == settled["part"]) & (probes["value"] == settled["value"])
                          & (F.col("from") != F.col("fp")) & (F.col("from_hub") != F.col("hub")) & close(F.col("from"), F.col("fp")))

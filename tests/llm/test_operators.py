@@ -84,7 +84,11 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert Counter((r["id"], r["fp"] % 2**64, r["group_id"]) for r in found.collect()) == expected
 
 
-def test_links_connect_dense_random_fingerprints(spark):
+@pytest.mark.parametrize("thresholds", [None, (1, 1, 0), (2, 1)])
+def test_links_connect_dense_random_fingerprints(spark, monkeypatch, thresholds):
+    if thresholds:
+        bits = np.array_split(np.arange(64), len(thresholds))
+        monkeypatch.setattr(simhash, "allocate", lambda *_: [(b.tolist(), t) for b, t in zip(bits, thresholds, strict=True)])
     draw = random.Random(8)
     points = {draw.getrandbits(64) for _ in range(150)}
     for centre in list(points)[:6]:
