@@ -26,10 +26,11 @@ FAMILIES = {
     "indic": "hi ur bn mr ne pa gu".split(),
     "semitic": "ar he mt am".split(),
 }
-FEATURES = 1 << 13
+FEATURE_BITS = 12
+FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
 # Training rows for each language; the sample is chosen by a hash of the id.
-SAMPLE_PER_LANGUAGE = 700
+SAMPLE_PER_LANGUAGE = 500
 _CHARS_AT_ONCE = 1 << 20
 _LETTERS = np.array([chr(i).isalpha() for i in range(0x3000)])
 
@@ -54,7 +55,7 @@ def features(text: str | None) -> np.ndarray | None:
         for size in range(1, 5):
             if size > 1:
                 rolled = rolled[:-1] * np.uint32(0x01000193) ^ code[size - 1:]
-            mixed = (rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)
+            mixed = (rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
             counts += np.bincount(mixed, minlength=FEATURES)
     if not any_letter:
         return None
@@ -64,8 +65,8 @@ def features(text: str | None) -> np.ndarray | None:
 
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 15, seed: int = 7) -> np.ndarray:
     """Weights of a linear support vector machine by dual coordinate descent; the last one is the bias. ``y`` is +1 or -1."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    norms, alpha, w = (x * x).sum(axis=1), np.zeros(len(x)), np.zeros(x.shape[1])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    norms, alpha, w = np.einsum("ij,ij->i", x, x), np.zeros(len(x)), np.zeros(x.shape[1])
     order = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in order.permutation(len(x)):
@@ -148,7 +149,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         return pd.Series([None if v is None else v.astype(np.float16).tobytes() for v in vectors], dtype=object)
 
     rows = known.filter(draw < limit).select("lang", counted("text").alias("x")).filter("x is not null").orderBy("lang", "x").collect()
-    x = np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float64).reshape(len(rows), FEATURES)
+    x = np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float32).reshape(len(rows), FEATURES)
     return LanguageModel.of(x, np.array([r["lang"] for r in rows], dtype=object))
 
 
