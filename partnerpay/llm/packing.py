@@ -75,7 +75,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokens
     bounds = F.array(*[F.lit(x).cast("long") for x in limits])
     bucketed = pieces.withColumn("bucket", F.size(F.filter(bounds, lambda b: b < F.col("n_tokens"))))
     # Rows of a bucket are dealt to batches in a shuffled, repeatable order.
-    placed = number_rows(bucketed.withColumn("dealt", F.xxhash64("id", "piece")), "bucket", ["dealt", "id", "piece"], "row")
+    placed = number_rows(bucketed.withColumn("dealt", F.xxhash64("id", "piece")), "bucket", ["dealt", "id", "piece"], "row", few_groups=True)
     padded = F.element_at(bounds, F.col("bucket") + 1)
     room = F.floor(F.lit(batch_tokens) / F.greatest(padded, F.lit(1)))
     return placed.select(F.col("id").alias(id_col), "piece", "first_token", "n_tokens", "bucket", padded.alias("padded_tokens"),

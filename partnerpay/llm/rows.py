@@ -17,13 +17,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, group: str, order: list[str], name: str, few_groups: bool = False) -> DataFrame:
     """Add ``name``: each row's gapless position from 0 inside its ``group``, in ``order``.
 
     Rows are range-partitioned by group and order, so a group of any size is
     spread over many tasks. Each partition counts its rows per group; the
     running totals of those counts place the partitions one after another.
     Rows that tie in ``order`` get different positions; an empty table stays empty.
+    ``few_groups`` says that the number of groups is fixed and small.
     """
     place = f"{name}__place"
     dealt = stored(df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
@@ -33,8 +34,9 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataF
         F.min(place).alias(f"{name}__first"), F.count("*").alias(f"{name}__rows"))
     before = f"sum({name}__rows) over (partition by {name}__group order by {name}__part rows between unbounded preceding and 1 preceding)"
     starts = counts.withColumn(f"{name}__before", F.coalesce(F.expr(before), F.lit(0)))
-    # One row per partition and group that meet: at most partitions + groups rows, whatever the input.
-    joined = dealt.join(F.broadcast(starts), (part == F.col(f"{name}__part")) & F.col(group).eqNullSafe(F.col(f"{name}__group")))
+    if few_groups:  # one row per partition and group that meet: at most partitions + groups rows
+        starts = F.broadcast(starts)
+    joined = dealt.join(starts, (part == F.col(f"{name}__part")) & F.col(group).eqNullSafe(F.col(f"{name}__group")))
     return joined.select(*df.columns, (F.col(place) - F.col(f"{name}__first") + F.col(f"{name}__before")).alias(name))
 
 

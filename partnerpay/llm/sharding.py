@@ -113,7 +113,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
                 .select("id", "size", "text_crc32", "link", F.coalesce(walk["shard"], start).alias("label"), F.coalesce(-F.col("all"), F.lit(0)).alias("rank")))
 
     # Large groups come first, so rows past a quota belong to small groups or none.
-    placed = number_rows(labelled, "label", ["rank", "link", "id", "size"], "place")
+    placed = number_rows(labelled, "label", ["rank", "link", "id", "size"], "place", few_groups=True)
     held = {r["label"]: r["count"] for r in placed.groupBy("label").count().collect()}
     loads = [held.get(s, 0) for s in range(shards)]
     over = [max(0, n - q) for n, q in zip(loads, quotas, strict=True)]
