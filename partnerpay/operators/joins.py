@@ -1,8 +1,7 @@
 """Join building blocks.
 
-Dimension sides are broadcast only after their row count is checked against
-a bound; above it the join falls back to a shuffle join (with adaptive skew
-splitting). Fact-to-fact joins run on the five-column transaction key.
+No join forces a broadcast: adaptive execution picks the strategy from the
+measured sizes and splits skewed keys. Fact-to-fact joins run on the five-column transaction key.
 """
 
 from __future__ import annotations
@@ -12,23 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension side broadcast to every task. Dimensions here (partners,
-# periods, classifier trees, calendars) are thousands of rows; the bound keeps
-# a mis-sized input from being shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 SALE_KEY = ["order_id", "line_number", "subline_number", "event_type_id", "period"]
 CREDIT_KEY = ["order_id", "line", "subline", "event_type", "period"]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def once_delivered(sales: DataFrame) -> DataFrame:
+    """Sales without re-deliveries: one row per transaction key and feed."""
+    return sales.dropDuplicates([*SALE_KEY, "feed"])
 
 
 def credits_on_sale_key(credits: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partnerpay.functions.text import subject_parts
-from partnerpay.operators.joins import broadcast_if_small
 from partnerpay.sources import sinks
 from partnerpay.sources.schemas import RUN_LEDGER_DDL, SEQUENCE_TRACKER_DDL
 from partnerpay.sources.tables import Tables
@@ -86,7 +85,7 @@ def next_business_time(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     days = next_working_days(calendar)
     first_working = days.where("working").select(F.min("cal_date")).scalar()
     first_day = days.select(F.min("cal_date")).scalar()
-    cal = broadcast_if_small(days.withColumnRenamed("cal_date", "local_date"))
+    cal = days.withColumnRenamed("cal_date", "local_date")
     joined = req.join(cal, on="local_date", how="left")
     working_now = F.coalesce(F.col("working"), F.lit(False)) & (F.col("local_time") < CUTOFF)
     next_day = F.when(F.col("local_date") < first_day, first_working).otherwise(F.col("next_working"))
@@ -114,10 +113,10 @@ def invoice_kind_check(requests: DataFrame) -> DataFrame:
 
 def require_valid_kind(kind: str) -> str:
     """Normalised kind of an invoice run; refuses anything but the two kinds."""
-    norm = kind.upper().replace("-", "").replace("_", "").replace(" ", "") if kind is not None else None
-    if norm not in VALID_KINDS:
-        raise ValueError(f"invoice run kind must be monthly or mid-monthly, got {kind!r}")
-    return norm
+    letters = "".join(filter(str.isalpha, kind or "")).upper()
+    if letters in VALID_KINDS:
+        return letters
+    raise ValueError(f"unknown invoice run kind {kind!r}; known are {', '.join(VALID_KINDS)}")
 
 
 # File sequences -----------------------------------------------------------
@@ -139,7 +138,7 @@ def assign_sequences(requests: DataFrame, tracker: DataFrame, run_date: dt.date)
     start = tracker.groupBy(*keys).agg(F.max("seq_num").alias("start"))
     w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in req.columns])
     numbered = (req.withColumn("n", F.row_number().over(w))
-                .join(broadcast_if_small(start), on=keys, how="left")
+                .join(start, on=keys, how="left")
                 .withColumn("seq_num", (F.coalesce("start", F.lit(0)) + F.col("n")).cast("int")))
     seq = F.format_string("%04d", F.col("seq_num"))
     assigned = numbered.withColumns({

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from partnerpay.functions.codes import norm
 from partnerpay.operators.buckets import SUMMARY_BUCKETS, pivot_sum
 from partnerpay.operators.dimensions import latest_periods
-from partnerpay.operators.joins import (CREDIT_KEY, SALE_KEY, broadcast_if_small, credits_on_sale_key,
+from partnerpay.operators.joins import (CREDIT_KEY, SALE_KEY, credits_on_sale_key,
                                         match_credits, matched, unmatched)
 from partnerpay.sources.tables import Tables
 
@@ -89,7 +89,7 @@ def credits_with_period_bounds(credits: DataFrame, periods: DataFrame) -> DataFr
     p = latest_periods(periods).select(
         F.col("name").alias("period"), F.col("startdate").alias("period_start_date"),
         F.date_sub("enddate", 1).alias("period_end_date"))
-    return credits.select("creditseq", "period").join(broadcast_if_small(p), on="period", how="left").select(
+    return credits.select("creditseq", "period").join(p, on="period", how="left").select(
         "creditseq", "period", "period_start_date", "period_end_date")
 
 

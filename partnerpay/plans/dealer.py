@@ -23,7 +23,7 @@ from partnerpay.functions.codes import code_in, code_like_any, norm, not_in_keep
 from partnerpay.functions.periods import trailing_month_labels
 from partnerpay.operators.buckets import CONTRACT_BUCKETS, STATEMENT_BUCKETS, SUMMARY_BUCKETS, bucket_flags
 from partnerpay.operators.dimensions import latest_event_types, latest_partners, lob_mapping, period_bounds
-from partnerpay.operators.joins import SALE_KEY, broadcast_if_small, credits_on_sale_key
+from partnerpay.operators.joins import SALE_KEY, credits_on_sale_key, once_delivered
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
 
@@ -57,7 +57,7 @@ STATEMENT_KEYS = [
 def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame, classifiers: DataFrame,
                    participants: DataFrame, periods: DataFrame, period_names: Sequence[str],
                    as_of: dt.date) -> DataFrame:
-    """One enriched row per credit of the periods.
+    """One enriched row per credit of the periods, however often its sale was delivered.
 
     Inner joins to the sale, the event type and the mapping (unmapped credits
     drop); left joins to the credit's partner and the period's latest
@@ -67,24 +67,24 @@ def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame,
     c = c.where(not_in_keep_null("ga1_event_description", ["VOLUME CNT"])
                 & ~code_in("credit_type", EXCLUDED_CREDIT_TYPES))
     c = credits_on_sale_key(c.select(
-        "order_id", "line", "subline", "event_type", "period", F.col("partner_code").alias("credit_partner_code"),
+        "order_id", "line", "subline", "event_type", "period", "feed", F.col("partner_code").alias("credit_partner_code"),
         "credit_type", "credit_name", F.col("compensation_date").alias("credit_compensation_date"),
         "credit_amount", "ga1_event_description", "gn1_cohort_id", "gn4_contract_active_duration_in_months",
         "gn6_paid_for_contract_duration"))
     s = sales.where(F.col("period").isin(list(period_names)))
     s = s.where(not_in_keep_null("data_source", ["LEGACY"]))
-    joined = c.join(s, on=SALE_KEY, how="inner")
-    events = broadcast_if_small(latest_event_types(event_types).select(F.col("eventtypeid").alias("event_type_id")))
+    joined = c.join(once_delivered(s), on=[*SALE_KEY, "feed"], how="inner").withColumn("mapped_type", norm("credit_type"))
+    events = latest_event_types(event_types).select(F.col("eventtypeid").alias("event_type_id"))
     joined = joined.join(events, on="event_type_id", how="inner")
-    mapping = broadcast_if_small(lob_mapping(classifiers).select(
-        F.col("event_type").alias("event_type_id"), "credit_type",
+    mapping = lob_mapping(classifiers).select(
+        F.col("event_type").alias("event_type_id"), norm("credit_type").alias("mapped_type"),
         F.col("lob").alias("lob"), F.col("service_type").alias("bus_service_type"), "business_type",
-        "business_event_type"))
-    joined = joined.join(mapping, on=["event_type_id", "credit_type"], how="inner")
-    partners = broadcast_if_small(latest_partners(participants).select(
-        F.col("partner_code").alias("credit_partner_code"), "partner_name"))
+        "business_event_type").dropDuplicates(["event_type_id", "mapped_type"])
+    joined = joined.join(mapping, on=["event_type_id", "mapped_type"], how="inner")
+    partners = latest_partners(participants).select(
+        F.col("partner_code").alias("credit_partner_code"), "partner_name")
     joined = joined.join(partners, on="credit_partner_code", how="left")
-    bounds = broadcast_if_small(period_bounds(periods).drop("period_end_exclusive")
+    bounds = (period_bounds(periods).drop("period_end_exclusive")
                                 .withColumnRenamed("period_name", "period"))
     joined = joined.join(bounds, on="period", how="left")
 
@@ -197,7 +197,7 @@ EXTRACT_COLUMNS = [
 # Columns the pay-monthly extract leaves out.
 PAYM_OMITTED = ("topup_bonus", "revshare", "rebate")
 # Source label written on every extract line.
-EXTRACT_SOURCE_LABEL = "ALDM"
+EXTRACT_SOURCE_LABEL = "PARTNERPAY"
 EXCLUDED_SOURCES = ("Legacy", "Business Paid")
 
 

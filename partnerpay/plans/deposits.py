@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partnerpay.functions.periods import monthly_start, trailing_month_labels
 from partnerpay.operators.dimensions import latest_partners, latest_periods
-from partnerpay.operators.joins import broadcast_if_small, dense_rank_on_rows, totals_on_rows
+from partnerpay.operators.joins import dense_rank_on_rows, totals_on_rows
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
 
@@ -65,7 +65,7 @@ def deposit_commission(deposits: DataFrame, participants: DataFrame, kind: str,
     rows = deposits.where(
         (F.col("feed") == "PAYG") & F.col("period").isin(list(periods))
         & F.upper("earning_codes").isin(list(codes)) & F.upper("deposit_name").isin(list(names)))
-    partners = broadcast_if_small(latest_partners(participants).select("partner_code", "partner_name"))
+    partners = latest_partners(participants).select("partner_code", "partner_name")
     rows = rows.join(partners, on="partner_code", how="left")
     rows = rows.withColumn("payment_type", F.expr(f"substr(deposit_name, {DEPOSIT_NAME_PREFIX_LEN + 1})"))
     out = rows.groupBy("period", "partner_code", "partner_name", "payment_type").agg(
@@ -92,9 +92,9 @@ def volume_bonus_deposits(deposits: DataFrame, incentives: DataFrame, participan
         (F.col("feed") == feed) & F.upper("incentive_output_name").like("%VOLUME_ADJUSTMENT_BP%")
         & F.col("incentive_amount").isNotNull() & (F.col("incentive_amount") != 0)).select("partner_code")
     d = d.join(holders, on="partner_code", how="left_semi")
-    partners = broadcast_if_small(latest_partners(participants).select("partner_code", "partner_name"))
-    bounds = broadcast_if_small(latest_periods(periods).select(
-        F.col("name").alias("period"), "startdate", "enddate"))
+    partners = latest_partners(participants).select("partner_code", "partner_name")
+    bounds = latest_periods(periods).select(
+        F.col("name").alias("period"), "startdate", "enddate")
     d = d.join(partners, on="partner_code", how="inner").join(bounds, on="period", how="inner")
     return d.select(
         F.col("startdate").alias("period_start_date"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from partnerpay.functions.codes import norm
 from partnerpay.functions.periods import monthly_start, trailing_month_labels
 from partnerpay.operators.dimensions import latest_partners, latest_periods
-from partnerpay.operators.joins import broadcast_if_small, month_offsets, to_date_totals
+from partnerpay.operators.joins import month_offsets, to_date_totals
 from partnerpay.plans.deposits import write_full_report, write_period_report
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
@@ -106,10 +106,10 @@ def proposed_commission(incentives: DataFrame, participants: DataFrame, periods:
     monthly = monthly.where((F.col("has_listed") == 1) & F.col("period").isin(list(period_names)))
     both = monthly.groupBy("partner_code", "period").agg(
         *[F.sum(c).alias(c) for c in ["current_month", "qtd", "ytd", "month_1", "month_2", "month_3"]])
-    partners = broadcast_if_small(latest_partners(participants).select("partner_code", "partner_name"))
-    bounds = broadcast_if_small(latest_periods(periods).select(
+    partners = latest_partners(participants).select("partner_code", "partner_name")
+    bounds = latest_periods(periods).select(
         F.col("name").alias("period"), F.col("startdate").alias("period_start_date"),
-        F.date_sub("enddate", 1).alias("period_end_date")))
+        F.date_sub("enddate", 1).alias("period_end_date"))
     out = both.join(partners, on="partner_code", how="inner").join(bounds, on="period", how="inner")
     return out.select(
         "partner_name", "period_start_date", "period_end_date", F.col("period").alias("period_name"),

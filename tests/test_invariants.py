@@ -73,3 +73,17 @@ def test_details_plan_is_jvm_side_and_prunes_at_the_scan(spark, small):
 def test_credit_totals_aggregate_partially_before_the_shuffle(spark, small):
     plan = _plan(credits.partner_period_credit_totals(Tables(spark, small).credits))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_details_count_each_credit_once_however_sales_arrive(spark, small):
+    """Sales delivered twice and padded, lower-cased credit types change neither the rows nor the money."""
+    t = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in ("credits", "sales_activity", "event_types", "classifiers", "participants", "periods")}
+
+    def totals(credits, sales):
+        d = dealer.dealer_details(credits, sales, t["event_types"], t["classifiers"], t["participants"], t["periods"], ["April 2026 M"], dt.date(2026, 5, 10))
+        return d.agg(F.count("*"), F.sum("credit_val")).first()
+
+    plain = totals(t["credits"], t["sales_activity"])
+    padded = t["credits"].withColumn("credit_type", F.concat(F.lit(" "), F.lower("credit_type"), F.lit(" ")))
+    assert plain[0] > 0
+    assert totals(padded, t["sales_activity"].union(t["sales_activity"])) == plain
