@@ -59,13 +59,6 @@ def period_bounds(periods: DataFrame) -> DataFrame:
     )
 
 
-def latest_event_types(event_types: DataFrame) -> DataFrame:
-    """Latest version per event type id."""
-    return latest_version(event_types, ["eventtypeid"],
-                          [newest_first("removedate"), F.col("insert_ts").desc_nulls_last(),
-                           F.col("description").desc_nulls_last()])
-
-
 def tree(classifiers: DataFrame, name: str) -> DataFrame:
     """Members of one classifier tree (name compared trimmed, upper-cased)."""
     return classifiers.where(norm("tree_name") == name)

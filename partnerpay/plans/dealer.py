@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from partnerpay.functions.codes import code_in, code_like_any, norm, not_in_keep_null
 from partnerpay.functions.periods import trailing_month_labels
 from partnerpay.operators.buckets import CONTRACT_BUCKETS, STATEMENT_BUCKETS, SUMMARY_BUCKETS, bucket_flags
-from partnerpay.operators.dimensions import latest_event_types, latest_partners, lob_mapping, period_bounds
+from partnerpay.operators.dimensions import latest_partners, lob_mapping, period_bounds
 from partnerpay.operators.joins import SALE_KEY, credits_on_sale_key, once_delivered
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
@@ -73,14 +73,13 @@ def dealer_details(credits: DataFrame, sales: DataFrame, event_types: DataFrame,
         "gn6_paid_for_contract_duration"))
     s = sales.where(F.col("period").isin(list(period_names)))
     s = s.where(not_in_keep_null("data_source", ["LEGACY"]))
-    joined = c.join(once_delivered(s), on=[*SALE_KEY, "feed"], how="inner").withColumn("mapped_type", norm("credit_type"))
-    events = latest_event_types(event_types).select(F.col("eventtypeid").alias("event_type_id"))
-    joined = joined.join(events, on="event_type_id", how="inner")
+    joined = c.join(once_delivered(s), on=[*SALE_KEY, "feed"], how="inner").withColumns({"mapped_type": norm("credit_type"), "event": norm("event_type_id")})
+    joined = joined.join(event_types.select(norm("eventtypeid").alias("event")), on="event", how="left_semi")
     mapping = lob_mapping(classifiers).select(
-        F.col("event_type").alias("event_type_id"), norm("credit_type").alias("mapped_type"),
+        norm("event_type").alias("event"), norm("credit_type").alias("mapped_type"),
         F.col("lob").alias("lob"), F.col("service_type").alias("bus_service_type"), "business_type",
-        "business_event_type").dropDuplicates(["event_type_id", "mapped_type"])
-    joined = joined.join(mapping, on=["event_type_id", "mapped_type"], how="inner")
+        "business_event_type").dropDuplicates(["event", "mapped_type"])
+    joined = joined.join(mapping, on=["event", "mapped_type"], how="inner")
     partners = latest_partners(participants).select(
         F.col("partner_code").alias("credit_partner_code"), "partner_name")
     joined = joined.join(partners, on="credit_partner_code", how="left")

@@ -11,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerpay.functions.codes import norm
-from partnerpay.functions.periods import monthly_start, trailing_month_labels
-from partnerpay.operators.dimensions import latest_partners, latest_periods
+from partnerpay.functions.periods import is_monthly, monthly_start, trailing_month_labels
+from partnerpay.operators.dimensions import latest_partners, period_bounds
 from partnerpay.operators.joins import month_offsets, to_date_totals
 from partnerpay.plans.deposits import write_full_report, write_period_report
 from partnerpay.sources import sinks
@@ -25,46 +25,18 @@ from partnerpay.sources.tables import Tables
 DEFAULT_PERIOD = "April 2026 M"
 DEFAULT_AS_OF = dt.date(2026, 5, 10)
 
-# Incentive rules that make up the proposed commission (compared trimmed and
-# upper-cased); the same list applies to both feeds.
-PROPOSED_INCENTIVE_NAMES = (
-    "IR_MCAL_IP_CMHA_DEVICE", "IR_MCAL_IP_CMHA_RECURRING", "IR_MCAL_IP_CMHA_TARIFF", "IR_MCAL_IP_CMHU_DEVICE",
-    "IR_MCAL_IP_CMHU_RECURRING", "IR_MCAL_IP_CMHU_TARIFF", "IR_MCAL_IP_CMSA_RECURRING", "IR_MCAL_IP_CMSA_TARIFF",
-    "IR_MCAL_IP_CMSU_RECURRING", "IR_MCAL_IP_CMSU_TARIFF", "IR_MCAL_IP_CVHA_ADDON_MRCSHARECOMMISSION",
-    "IR_MCAL_IP_CVHA_ADDON_MRCSUBSIDYCOMMISSION", "IR_MCAL_IP_CVHA_HANDSETBONUS",
-    "IR_MCAL_IP_CVHA_MRCSHARECOMMISSION", "IR_MCAL_IP_CVHA_MRCSUBSIDYCOMMISSION", "IR_MCAL_IP_CVHA_USIM",
-    "IR_MCAL_IP_CVHU_ADDON_MRCSHARECOMMISSION", "IR_MCAL_IP_CVHU_ADDON_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CVHU_HANDSETBONUS", "IR_MCAL_IP_CVHU_MRCSHARECOMMISSION", "IR_MCAL_IP_CVHU_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CVSA", "IR_MCAL_IP_CVSA_ADDON", "IR_MCAL_IP_CVSU", "IR_MCAL_IP_CVSU_ADDON",
-    "IR_MCAL_IP_MANUAL_ADJUSTMENT", "IR_MCAL_IP_VOLUME_ADJUSTMENT_BP", "IR_MCAL_IP_ADVANCE_ADJUSTMENT",
-    "IR_MCAL_IP_PAYG_ITU_TOTALREBATE", "IR_MCAL_IP_PAYG_NONITU_REBATE", "IR_MCAL_IP_PAYG_NONITU_REVSHARE",
-    "IR_MCAL_IP_PAYG_NONITU_TOPUP1", "IR_MCAL_IP_CMHA_ADDON_MRCSHARECOMMISSION",
-    "IR_MCAL_IP_CMHA_ADDON_MRCSUBSIDYCOMMISSION", "IR_MCAL_IP_CMHA_DEVICEBONUS",
-    "IR_MCAL_IP_CMHA_MRCSHARECOMMISSION", "IR_MCAL_IP_CMHA_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CMHU_ADDON_MRCSHARECOMMISSION", "IR_MCAL_IP_CMHU_ADDON_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CMHU_DEVICEBONUS", "IR_MCAL_IP_CMHU_MRCSHARECOMMISSION", "IR_MCAL_IP_CMHU_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CHHA_ADDON_MRCSHARECOMMISSION", "IR_MCAL_IP_CHHA_ADDON_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CHHA_DEVICEBONUS", "IR_MCAL_IP_CHHA_MRCSHARECOMMISSION", "IR_MCAL_IP_CHHA_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CHHU_ADDON_MRCSHARECOMMISSION", "IR_MCAL_IP_CHHU_ADDON_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_CHHU_DEVICEBONUS", "IR_MCAL_IP_CHHU_MRCSHARECOMMISSION", "IR_MCAL_IP_CHHU_MRCSUBSIDYCOMMISSION",
-    "IR_MCAL_IP_MANUAL_ADJUSTMENT_HBB", "IR_MCAL_IP_MANUAL_ADJUSTMENT_MBB",
-    "IR_MCAL_IP_VOLUME_ADJUSTMENT_BP_MBB", "IR_MCAL_IP_VOLUME_ADJUSTMENT_BP_HBB",
+# Incentives that make up the proposed commission, as patterns of the name after its prefix.
+LISTED_PREFIX = "I[NR]_MCAL_IP_"
+LISTED_INCENTIVES = (
+    "C[VMH]H[AU]_(ADDON_)?MRC(SHARE|SUBSIDY)COMMISSION", "CVH[AU]_HANDSETBONUS", "C[MH]H[AU]_DEVICEBONUS", "CMH[AU]_(DEVICE|RECURRING|TARIFF)",
+    "CMS[AU]_(RECURRING|TARIFF)", "CVHA_USIM", "CVS[AU](_ADDON)?", "(MANUAL_ADJUSTMENT|VOLUME_ADJUSTMENT_BP)(_[MH]BB)?", "ADVANCE_ADJUSTMENT",
+    "PAYG_ITU_TOTALREBATE", "PAYG_NONITU_(REBATE|REVSHARE|TOPUP1)",
 )
 
-# Rule names carry a kind prefix (``IR_`` rule, ``IN_`` incentive) before the
-# shared rule key; rules are matched on the key so both spellings agree.
-RULE_PREFIX_RE = "^I[A-Z]_"
 
-
-def rule_key(name):
-    """Trimmed, upper-cased rule name without its kind prefix."""
-    return F.regexp_replace(norm(name), RULE_PREFIX_RE, "")
-
-
-def rule_key_of(name: str) -> str:
-    import re
-
-    return re.sub(RULE_PREFIX_RE, "", name.strip().upper())
+def is_listed(name: str) -> Column:
+    """Whether an incentive, compared trimmed and upper-cased, counts towards the proposed commission."""
+    return norm(name).rlike(f"^{LISTED_PREFIX}({'|'.join(LISTED_INCENTIVES)})$")
 
 
 # Percentage shown when the current month is zero.
@@ -84,17 +56,18 @@ def incentive_to_date_totals(incentives: DataFrame) -> DataFrame:
 
 
 def proposed_commission(incentives: DataFrame, participants: DataFrame, periods: DataFrame,
-                        period_names: Sequence[str]) -> DataFrame:
-    """Proposed commission per partner for the given monthly periods.
+                        period_names: Sequence[str] | None = None) -> DataFrame:
+    """Proposed commission per partner for the given monthly periods (all when None).
 
     Per feed, listed incentive rules are summed per partner and month; QTD
     and YTD run over those sums, while the earlier-month amounts take every
     rule of the month (one aggregate computes both sums). Months without a
     listed rule are dropped after the windows, the requested periods are
-    kept, the feeds are added, and partner and period must both resolve.
+    kept and the feeds are added. Partners must resolve; a period without a
+    version keeps its rows with null bounds.
     """
     rows = incentives.withColumn("month_start", monthly_start("period")).where(F.col("month_start").isNotNull())
-    listed = rule_key(F.col("incentive_name")).isin([rule_key_of(n) for n in PROPOSED_INCENTIVE_NAMES])
+    listed = F.coalesce(is_listed("incentive_name"), F.lit(False))
     keys = ["feed", "partner_code"]
     monthly = rows.groupBy(*keys, "period", "month_start").agg(
         F.sum(F.when(listed, F.col("incentive_amount"))).alias("current_month"),
@@ -103,17 +76,17 @@ def proposed_commission(incentives: DataFrame, participants: DataFrame, periods:
     )
     monthly = to_date_totals(monthly, keys, "month_start", "current_month")
     monthly = month_offsets(monthly, keys, "month_start", "all_rules")
-    monthly = monthly.where((F.col("has_listed") == 1) & F.col("period").isin(list(period_names)))
+    monthly = monthly.where("has_listed = 1")
+    if period_names is not None:
+        monthly = monthly.where(F.col("period").isin(list(period_names)))
     both = monthly.groupBy("partner_code", "period").agg(
-        *[F.sum(c).alias(c) for c in ["current_month", "qtd", "ytd", "month_1", "month_2", "month_3"]])
+        *[F.sum(c).cast("decimal(28,4)").alias(c) for c in ["current_month", "qtd", "ytd", "month_1", "month_2", "month_3"]])
     partners = latest_partners(participants).select("partner_code", "partner_name")
-    bounds = latest_periods(periods).select(
-        F.col("name").alias("period"), F.col("startdate").alias("period_start_date"),
-        F.date_sub("enddate", 1).alias("period_end_date"))
-    out = both.join(partners, on="partner_code", how="inner").join(bounds, on="period", how="inner")
+    bounds = period_bounds(periods).withColumnRenamed("period_name", "period")
+    out = both.join(partners, on="partner_code", how="inner").join(bounds, on="period", how="left")
     return out.select(
-        "partner_name", "period_start_date", "period_end_date", F.col("period").alias("period_name"),
-        "current_month", "qtd", "ytd", "month_1", "month_2", "month_3", "partner_code",
+        F.col("partner_name").alias("payeename"), "period_start_date", "period_end_date", F.col("period").alias("periodname"),
+        "current_month", "qtd", "ytd", "month_1", "month_2", "month_3", F.col("partner_code").alias("participantid"),
         F.when(F.col("current_month") != 0, 1).otherwise(0).alias("inv_cnt"),
     )
 
@@ -136,10 +109,15 @@ def run_incentive_to_date_totals(spark: SparkSession, base: str) -> DataFrame:
     return incentive_to_date_totals(Tables(spark, base).incentives)
 
 
-def run_proposed_commission(spark: SparkSession, base: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def run_proposed_commission(spark: SparkSession, base: str) -> DataFrame:
+    """Build every month that has incentives and replace it in the report table."""
     t = Tables(spark, base)
-    rows = proposed_commission(t.incentives, t.participants, t.periods, [period])
-    return write_period_report(spark, sinks.Store(spark), "proposed_commission", rows, period, "period_name")
+    rows = proposed_commission(t.incentives, t.participants, t.periods)
+    name = sinks.Store(spark).create("proposed_commission", rows.schema, partition_by=["periodname"])
+    # One label for each month of incentives.
+    months = [r["period"] for r in t.incentives.where(is_monthly("period")).select("period").distinct().collect()]
+    sinks.replace_period_range(spark, name, rows, months, "periodname")
+    return spark.table(name).select(*rows.columns)
 
 
 def run_commission_variance(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

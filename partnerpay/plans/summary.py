@@ -154,7 +154,7 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
         "dealer_summary": dealer.dealer_summary(details, months),
         "contract_economics": dealer.contract_economics(details, months),
         "pricebook_exceptions": exceptions.pricebook_exceptions(t.sales_activity, t.credits, t.pricebook,
-                                                                t.participants, months),
+                                                                t.event_types, t.participants, months),
         "proposed_commission": incentives.proposed_commission(t.incentives, t.participants, t.periods, months),
         "payg_itu_commission": dep.deposit_commission(t.deposits, t.participants, "itu", months),
         "payg_nonitu_commission": dep.deposit_commission(t.deposits, t.participants, "nonitu", months),
@@ -163,7 +163,7 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
     }
     counts = []
     for name, rows in reports.items():
-        period_col = "period" if "period" in rows.columns else "period_name"
+        period_col = next(c for c in ("period", "period_name", "periodname") if c in rows.columns)
         stored = dep.write_period_report(spark, store, name, rows, period, period_col)
         counts.append(stored.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
     statement = spark.table(store.name("dealer_statement"))

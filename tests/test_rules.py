@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from partnerpay.functions.periods import parse_period, year_to_date_months
 from partnerpay.functions.text import clean_body, is_reply, subject_parts
 from partnerpay.operators.dimensions import latest_partners, live_partners
-from partnerpay.plans import control, dealer, deposits, exceptions, incentives, invoices, rebates
+from partnerpay.plans import control, dealer, deposits, exceptions, incentives, invoices, rebates, settlement
 from partnerpay.sources import sinks
+from partnerpay.sources.schemas import DDL
+from partnerpay.sources.tables import Tables
 
 DETAIL_DDL = ", ".join(
     [f"{c} string" for c in dealer.STATEMENT_KEYS if c not in ("line_number", "subline_number", "tenure")]
@@ -256,3 +258,78 @@ def test_conditional_update_sees_values_before_the_update(spark):
                              condition=F.col("processed") == "N")
     assert sorted(tuple(r) for r in spark.table(t).select("source_file", "processed").collect()) == [
         ("f1", "Y"), ("f2", "N"), ("f3", "Y")]
+
+
+def test_price_checks_find_book_rows_by_family(spark):
+    """Made-up sales: a voice device in the book, one with another product, a tablet with only its tariff, a pay-as-you-go activation."""
+    day = dt.date(2026, 4, 5)
+    base = {"line_number": 1, "subline_number": 1, "event_type_id": "ET_CONN_UPFR", "period": "April 2026 M", "feed": "PAYM", "accounting_date": day, "compensation_date": day,
+            "data_source": "Retail", "generic_attribute_1": "T1", "generic_attribute_6": "own", "generic_attribute_9": "P1", "generic_attribute_20": "IP_1",
+            "generic_attribute_22": "Voice", "generic_attribute_23": "DEVICE", "generic_attribute_24": "NEW CONTRACT", "generic_number_1": 24}
+    mbb = {"generic_attribute_22": "MBB"}
+    clawback = {"event_type_id": "ET_CONN_UPFR_BACK", "generic_date_6": day}
+    sales = [{}, {}, {"order_id": "b", "generic_attribute_9": "P2"}, {"order_id": "c", **mbb}, {"order_id": "d", "event_type_id": "ET_PAYG_NONITU"}, {"order_id": "e", "data_source": None},
+             {"order_id": "f", **clawback}, {"order_id": "g", **clawback}, {"order_id": "h", "generic_attribute_22": "MBB "}]
+    fields, credit_fields = (dict(spark.createDataFrame([], DDL[name]).dtypes) for name in ("sales_activity", "credits"))
+    table = lambda rows, schema: spark.createDataFrame([tuple(r.get(c) for c in schema) for r in rows], ", ".join(f"{c} {t}" for c, t in schema.items()))
+    sold = table([{"order_id": "a", **base, **x} for x in sales], fields)
+    credit = {"line": 1, "subline": 1, "event_type": "ET_CONN_UPFR_BACK", "period": "April 2026 M", "feed": "PAYM"}
+    credits = table([{"order_id": "f", "credit_type": "CT_PAYG_ITU", **credit}, {"order_id": "g", "credit_type": "CT_CVHA_TARIFF", **credit}], credit_fields)
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 5, 1)
+    book = spark.createDataFrame(
+        [("LT_VOICE_DEVICE_NEW", "IP_1", "P1", "T1", 12, "Own Sourced", "New Contract", "OWN", start, end), ("LT_VOICE_DEVICE_NEW", "IP_1", "P2", "T1", 12, "Own Sourced", "New Contract", "OWN", start, day),
+         ("LT_MBB_DEVICE_NEW", "IP_1", "P1", "T1", 24, "Tariff", "NEW CONTRACT", None, start, end), ("LT_PAYG_ITU_COMMISSION", "IP_1", None, "T1", 0, "ITU Y/N", None, "0", start, end)],
+        "mdlt_name string, partner_code string, product_code string, tariff_code string, tenure int, reward_type string, commitment_type string, source_attr string, effective_start_dt date, effective_end_dt date")
+    events = spark.createDataFrame([("ET_CONN_UPFR",), ("ET_PAYG_NONITU",), ("ET_CONN_UPFR_BACK",)], "eventtypeid string")
+    partners = spark.createDataFrame([], DDL["participants"])
+    found = {r["order_id"]: [r[f] for f in exceptions.FLAGS] for r in exceptions.pricebook_exceptions(sold, credits, book, events, partners, ["April 2026 M"]).collect()}
+    none = "N/A"
+    assert found == {"a": ["N", none, "N", "N", none, none, none], "b": ["Y", none, "Y", "Y", none, none, none], "c": ["Y", "N", "N", none, "N", none, none],
+                     "d": [none] * 5 + ["N", "N"], "f": ["N", none, "N", "N", none, none, none], "h": [none] * 7}
+
+
+def test_proposed_commission_counts_listed_names_and_all_earlier_amounts(spark):
+    rows = [("PAYM", "IP_1", "April 2026 M", " in_mcal_ip_cvsa ", D(10)), ("PAYG", "IP_1", "April 2026 M", "IR_MCAL_IP_PAYG_NONITU_TOPUP1", D(5)),
+            ("PAYM", "IP_1", "April 2026 M", "IN_MCAL_IP_CVSA_OTHER", D(100)), ("PAYM", "IP_1", "March 2026 M", "IN_MCAL_IP_OTHER", D(7)), ("PAYM", "IP_1", "February 2026 M", "IN_MCAL_IP_CVSA", D(3))]
+    inc = spark.createDataFrame(rows, "feed string, partner_code string, period string, incentive_name string, incentive_amount decimal(18,4)")
+    partners = spark.createDataFrame([(1, "1", "One", dt.date(2200, 1, 1))], "participantseq bigint, genericattribute12 string, lastname string, removedate date").withColumns(
+        {"insert_ts": F.current_timestamp(), "genericnumber1": F.lit(None).cast("decimal(9,6)"), "genericattribute7": F.lit(None)})
+    found = {r["periodname"]: r for r in incentives.proposed_commission(inc, partners, spark.createDataFrame([], DDL["periods"])).collect()}
+    assert set(found) == {"April 2026 M", "February 2026 M"}
+    april = found["April 2026 M"]
+    assert (april["current_month"], april["qtd"], april["ytd"], april["month_1"], april["month_2"], april["inv_cnt"]) == (15, 15, 18, 7, 3, 1)
+
+
+def test_mail_entities_and_text_nodes(spark):
+    mail = "Approved<!-- c -->now &#163;5 &eacute;&#x2019;&amp;lt; &foo; a&b<p>end&nbsp;</p>Regards, x"
+    got = spark.createDataFrame([(mail,), (None,)], "b string").select(clean_body("b").alias("body")).collect()
+    assert [r["body"] for r in got] == ["Approved\nnow £5 é’&lt; &foo; a&b\nend", ""]
+
+
+def test_counted_credits_add_up_to_the_statement(spark, small):
+    t = Tables(spark, small)
+    details = dealer.dealer_details(t.credits, t.sales_activity, t.event_types, t.classifiers, t.participants, t.periods, ["April 2026 M"], dt.date(2026, 5, 10))
+    total = dealer.dealer_statement(details, ["April 2026 M"], dt.date(2026, 5, 10)).agg(F.sum("total_payment")).first()[0]
+    counted = settlement.credit_reasons(t.credits, t.sales_activity, t.event_types, t.classifiers).where("reason is null and period = 'April 2026 M'")
+    assert total == counted.agg(F.sum("credit_amount")).first()[0]
+
+
+def test_settlement_keeps_every_partner_and_amount(spark):
+    counted = spark.createDataFrame([("IP_1", D(5)), ("ip_2 ", D(1)), (None, D(2))], "partner_code string, credit_amount decimal(18,4)")
+    lines = spark.createDataFrame([("IP_1", D(4)), ("IP_1", D(6)), ("IP_3", D(1)), ("IP_4", None)], "account_no string, value decimal(28,4)")
+    payments = spark.createDataFrame([("IP_1", D(10)), ("IP_4", D(3)), ("IP_5", D(8))], "partner_code string, line_amount decimal(28,4)")
+    found = {r["partner_code"]: (r["earned"], r["difference"], r["status"]) for r in settlement.settlement_reconciliation(counted, lines, payments).collect()}
+    assert found == {"IP_1": (5, 0, "MATCHED"), "IP_2": (1, 0, "NOT SETTLED"), None: (2, 0, "NOT SETTLED"), "IP_3": (0, -1, "NOT PAID"), "IP_4": (0, 3, "DIFFERENT"), "IP_5": (0, 8, "NOT INVOICED")}
+
+
+def test_stopped_invoice_run_goes_on(spark, small):
+    store = sinks.Store(spark)
+    lines = invoices.run_invoice_lines(spark, small)
+    run = (spark, store, lines, "April 2026 M", "MONTHLY", dt.date(2026, 5, 10), dt.date(2026, 5, 12))
+    even = F.col("account_no").rlike("[02468]$")
+    first = invoices.render_invoices(*run, only=even).collect()
+    assert {(r["status"], r["attempt"]) for r in first if r["account_no"][-1] in "02468"} <= {("Y", 1)}
+    assert {(r["status"], r["attempt"]) for r in first if r["account_no"][-1] not in "02468"} <= {("N", None)}
+    second = {tuple(r) for r in invoices.render_invoices(*run).collect()}
+    assert {tuple(r) for r in first if r["status"] == "Y"} <= second and {r[3] for r in second} == {"Y"}
+    assert {tuple(r) for r in invoices.render_invoices(*run).collect()} == second
