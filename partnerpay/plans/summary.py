@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerpay.functions.periods import month_label_of, trailing_month_labels, year_to_date_labels, year_to_date_months
+from partnerpay.functions.periods import month_label_of, monthly_start, year_to_date_labels, year_to_date_months
 from partnerpay.plans import dealer, deposits as dep, exceptions, incentives, rebates
 from partnerpay.plans.control import close_runs, create_run_ledger, next_run, queue_triggers
 from partnerpay.plans.invoices import period_label_of_mail
@@ -39,29 +39,30 @@ def lob_label(lob: Column, event: Column, disconnected: Column, reason: Column)
             .otherwise(reason))
 
 
-def commission_summary(statement: DataFrame, volume_bonus: DataFrame, feed: str) -> DataFrame:
-    """Branch 1 sums the statement per partner and LOB label for the feed
+def commission_summary(statement: DataFrame, volume_bonus: dict[str, DataFrame]) -> DataFrame:
+    """Branch 1 sums the statement per feed, partner and LOB label in one pass
     (raw source not ``Legacy``/``Business Paid``), paid the month after;
-    branch 2 adds the volume-bonus deposits (paid two months after)."""
-    rows = statement.where(~F.col("source").isin(list(dealer.EXCLUDED_SOURCES)) & (F.col("feed") == feed))
+    branch 2 adds each feed's volume-bonus deposits (paid two months after)."""
+    rows = statement.where(~F.col("source").isin(list(dealer.EXCLUDED_SOURCES)) & F.col("feed").isin(list(volume_bonus)))
     rows = rows.withColumns({
         "lob_label": lob_label(F.col("lob"), F.col("business_event_type"), F.col("disconnection_dt").isNotNull(),
                                F.col("reason_code")),
         "payment_month": F.date_format(F.add_months("period_start_date", 1), "MMMM yyyy"),
     })
-    branch1 = rows.groupBy("period_start_date", "period_name", "payment_month", "bus_service_type", "lob_label",
+    branch1 = rows.groupBy("period_start_date", "period_name", "payment_month", "feed", "bus_service_type", "lob_label",
                            "partner_code", "partner_name").agg(
         F.count(F.lit(1)).alias("volume"), F.sum("total_payment").alias("total_payment"))
-    branch1 = branch1.select(
+    out = branch1.select(
         "period_start_date", F.col("period_name").alias("transaction_month"), "payment_month",
-        F.lit(feed).alias("bus_service_type"), F.col("lob_label").alias("lob"), "partner_code", "partner_name",
+        F.col("feed").alias("bus_service_type"), F.col("lob_label").alias("lob"), "partner_code", "partner_name",
         "volume", F.col("total_payment").cast("decimal(28,4)").alias("total_payment"),
         F.lit(None).cast("decimal(18,4)").alias("volume_bonus"), F.lit(None).cast("string").alias("vb_flag"))
-    branch2 = volume_bonus.select(
-        "period_start_date", "transaction_month", "payment_month", F.lit(feed).alias("bus_service_type"), "lob",
-        "partner_code", "partner_name", F.lit(None).cast("bigint").alias("volume"),
-        F.col("total_payment").cast("decimal(28,4)").alias("total_payment"), "volume_bonus", "vb_flag")
-    return branch1.unionByName(branch2)
+    for feed, deposits in volume_bonus.items():
+        out = out.unionByName(deposits.select(
+            "period_start_date", "transaction_month", "payment_month", F.lit(feed).alias("bus_service_type"), "lob",
+            "partner_code", "partner_name", F.lit(None).cast("bigint").alias("volume"),
+            F.col("total_payment").cast("decimal(28,4)").alias("total_payment"), "volume_bonus", "vb_flag"))
+    return out
 
 
 def commission_summary_view(summary: DataFrame, as_of: dt.date) -> DataFrame:
@@ -71,18 +72,16 @@ def commission_summary_view(summary: DataFrame, as_of: dt.date) -> DataFrame:
     return summary.where(F.col("transaction_month").isin(months)).select(*VIEW_COLUMNS)
 
 
-def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date,
-                feeds: tuple[str, ...] = ("PAYG", "PAYM")) -> DataFrame:
+def volume_bonuses(t: Tables, anchor: str) -> dict[str, DataFrame]:
+    """Each feed's volume-bonus deposits of the year up to the anchor month."""
+    return {feed: dep.volume_bonus_deposits(t.deposits, t.incentives, t.participants, t.periods, anchor, feed) for feed in ("PAYG", "PAYM")}
+
+
+def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date) -> DataFrame:
     """Both feeds' summaries from one pass of details and statement."""
-    t = Tables(spark, base)
     months = year_to_date_labels(anchor)
     statement = dealer.dealer_statement(dealer.details_for(spark, base, months, as_of), months, as_of)
-    out = None
-    for feed in feeds:
-        vb = dep.volume_bonus_deposits(t.deposits, t.incentives, t.participants, t.periods, anchor, feed)
-        part = commission_summary(statement, vb, feed)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return commission_summary(statement, volume_bonuses(Tables(spark, base), anchor))
 
 
 # Jobs over a data folder -------------------------------------------------
@@ -124,12 +123,13 @@ def run_dealer_extract(spark: SparkSession, base: str, feed: str = "PAYG", perio
     return stored
 
 
-def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
     """Whole period run: queue triggers, take the next one, stage and promote
     the reference tables, build the period's reports (dealer details once,
     then statement, summary, contract economics, extracts, exceptions,
     proposed commission, deposit commissions, rebates, top-up cohort,
     commission summary), refresh the reporting views and close the run.
+    ``as_of`` is the run's date, by default the first day after the month.
     Returns one row per written table with its row count."""
     from partnerpay.plans.loads import promote, staged_history
 
@@ -141,7 +141,8 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
     if run is None:
         return spark.createDataFrame([], "report string, rows bigint")
     period = period_label_of_mail(F.lit(run["period_name"]))
-    period = spark.range(1).select(period.alias("p")).first()["p"]
+    period, after = spark.range(1).select(period, F.add_months(monthly_start(period), 1)).first()
+    as_of = as_of or after or DEFAULT_AS_OF
     load_ts = dt.datetime.combine(as_of, dt.time())
     for name in ("event_types", "periods", "classifiers", "participants"):
         history = staged_history(spark, store, getattr(t, name).drop("insert_ts", "update_ts"), load_ts, 1,
@@ -161,9 +162,11 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
         "itu_rebate": rebates.itu_rebate(t.credits, t.sales_activity, months),
         "topup_cohort": rebates.topup_cohort(t.sales_activity, t.credits, t.periods, t.participants, months),
     }
+    if after:  # a mid-month run has no monthly summary
+        reports["commission_summary"] = commission_summary(reports["dealer_statement"], volume_bonuses(t, period))
     counts = []
     for name, rows in reports.items():
-        period_col = next(c for c in ("period", "period_name", "periodname") if c in rows.columns)
+        period_col = next(c for c in ("period", "period_name", "periodname", "transaction_month") if c in rows.columns)
         stored = dep.write_period_report(spark, store, name, rows, period, period_col)
         counts.append(stored.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
     statement = spark.table(store.name("dealer_statement"))
@@ -177,7 +180,11 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date = DEFAUL
         "dealer_summary_view": dealer.dealer_summary_view(spark.table(store.name("dealer_summary")), "PAYG", as_of),
         "contract_view": dealer.contract_view(spark.table(store.name("contract_economics")), as_of),
         "exception_view": exceptions.exception_view(spark.table(store.name("pricebook_exceptions"))),
+        "commission_variance": incentives.commission_variance(spark.table(store.name("proposed_commission"))),
+        "rebate_margins": rebates.rebate_margins(spark.table(store.name("itu_rebate"))),
     }
+    if after:
+        views["commission_summary_view"] = commission_summary_view(spark.table(store.name("commission_summary")), as_of)
     for name, rows in views.items():
         stored = dep.write_full_report(spark, store, name, rows)
         counts.append(stored.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))

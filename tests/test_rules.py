@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partnerpay.functions.periods import parse_period, year_to_date_months
 from partnerpay.functions.text import clean_body, is_reply, subject_parts
 from partnerpay.operators.dimensions import latest_partners, live_partners
-from partnerpay.plans import control, dealer, deposits, exceptions, incentives, invoices, rebates, settlement
+from partnerpay.plans import control, dealer, deposits, exceptions, incentives, invoices, rebates, settlement, summary
 from partnerpay.sources import sinks
 from partnerpay.sources.schemas import DDL
 from partnerpay.sources.tables import Tables
@@ -333,3 +333,10 @@ def test_stopped_invoice_run_goes_on(spark, small):
     second = {tuple(r) for r in invoices.render_invoices(*run).collect()}
     assert {tuple(r) for r in first if r["status"] == "Y"} <= second and {r[3] for r in second} == {"Y"}
     assert {tuple(r) for r in invoices.render_invoices(*run).collect()} == second
+
+
+def test_period_run_views_show_the_period_that_was_run(spark, small):
+    rows = {r["report"]: r["rows"] for r in summary.run_period_close_run(spark, small).collect()}
+    for view, report in {"contract_view": "contract_economics", "exception_view": "pricebook_exceptions", "rebate_margins": "itu_rebate", "commission_summary_view": "commission_summary"}.items():
+        assert rows[view] == rows[report]
+    assert rows["exception_view"] > 0
