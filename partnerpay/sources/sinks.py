@@ -227,7 +227,7 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return target.join(rows.select(*keys), on=list(keys), how="left_anti").unionByName(rows)
 
 
-def write_csv_extract(df: DataFrame, labels: Mapping[str, str], path: str, single_file: bool = False) -> bool:
+def write_csv_extract(df: DataFrame, labels: Mapping[str, str], path: str) -> bool:
     """Comma CSV with display headers; nothing is written when empty.
 
     Leading and trailing spaces are kept (Spark trims them by default).
@@ -236,8 +236,6 @@ def write_csv_extract(df: DataFrame, labels: Mapping[str, str], path: str, singl
     if df.isEmpty():
         return False
     out = df.select(*[F.col(c).alias(label) for c, label in labels.items()])
-    if single_file:
-        out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
@@ -257,10 +255,9 @@ def delimited_lines(df: DataFrame, fields: Sequence[Column | str], sep: str = "~
     return df.select(F.concat_ws(sep, *[escape_field(c, sep) for c in cols]).alias("line"))
 
 
-def write_delimited(lines: DataFrame, path: str, single_file: bool = False) -> bool:
+def write_delimited(lines: DataFrame, path: str) -> bool:
     """Write a headerless text file of ``line``; nothing when there are no lines."""
     if lines.isEmpty():
         return False
-    out = lines.coalesce(1) if single_file else lines
-    out.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("overwrite").text(path)
     return True
