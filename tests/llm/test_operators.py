@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from partnerpay.llm import components, decontamination, languages, packing, quality, sharding, simhash, toxicity
+from partnerpay.llm import components, decontamination, languages, licenses, packing, quality, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp string, key string, leaks string, bucket int"
 
@@ -311,6 +311,28 @@ def test_network_gradients_match_differences():
         assert found[name][place] == pytest.approx((high - low) / 2e-2, rel=0.05, abs=1e-5), name
 
 
+def test_licences_without_a_known_notice_are_not_inherited(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Keep this."
+    files = {
+        "a/LICENSE": ("Released under the MIT License.", "MIT"),
+        "a/plain.txt": ("Nothing here.", "MIT"),
+        "a/see.py": ("Terms are in the LICENSE file.", "MIT"),
+        "a/nc.txt": ("Some words.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        "a/nd.txt": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 3.0 Unported License.", "CC-BY-ND-3.0"),
+        "a/epl.c": ("Licensed under the Eclipse Public License, version 2.0.", "EPL-2.0"),
+        "a/lgpl.c": ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        "a/two.c": (bsd, "BSD-2-Clause"),
+        "a/three.c": (bsd + "\n3. The name may not be used to endorse or promote products.", "BSD-3-Clause"),
+        "a/own.txt": ("Only holders of a paid Acme licence may read this page.", "unknown"),
+        "a/b/LICENSE": ("The Acme licence forbids everything on Sundays.", "unknown"),
+        "a/b/plain.txt": ("Nothing here either.", "unknown"),
+        "c/see.py": ("Terms are in the LICENSE file.", "unknown"),
+        "c/plain.txt": ("Nothing.", None),
+    }
+    table = spark.createDataFrame([(i, path, text) for i, (path, (text, _)) in enumerate(files.items())], "doc_id long, path string, text string")
+    assert {r["path"]: r["license"] for r in licenses.scan_licenses(table).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
