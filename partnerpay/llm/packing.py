@@ -8,11 +8,14 @@ batches that fill a fixed token budget.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partnerpay.llm.rows import number_rows, stored
+from partnerpay.llm.rows import number_rows
+from partnerpay.session import new_work_dir
 
 # Words (runs of letters, digits and underscores) and single other signs.
 TOKENS = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]"
@@ -25,6 +28,13 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(TOKENS)), F.lit(0)).cast("long")
 
 
+def cut_text(text: Column, max_tokens: int) -> Column:
+    """A text's pieces of at most ``max_tokens`` words and signs, each with the white space after it; joined they give the text."""
+    # Possessive repetition runs as a loop, so long pieces need no deep stack.
+    piece = rf"(\s*+(?:(?:[\p{{L}}\p{{M}}\p{{N}}_]++|[^\p{{L}}\p{{M}}\p{{N}}_\s])\s*+){{1,{max_tokens}}}+)"
+    return F.when(text.rlike(r"\S"), F.regexp_extract_all(text, F.lit(piece))).otherwise(F.array(text))
+
+
 def bucket_limits(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[int]:
     """The limits, at most ``buckets``, that minimise padding for ``rows[i]`` rows of each limit ``lengths[i]`` (ascending)."""
     n, before = len(lengths), np.concatenate([[0], np.cumsum(rows, dtype=np.float64)])
@@ -49,34 +59,39 @@ def bucket_limits(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[i
     return limits[::-1]
 
 
-def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokens: Column | None = None, max_tokens: int = 2048,
+def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pieces: Column | None = None, tokens: Callable[[Column], Column] = token_count, max_tokens: int = 2048,
          batch_tokens: int = 16384, buckets: int = 12) -> DataFrame:
     """Place every document in a batch.
 
     Returns a row for each piece of at most ``max_tokens`` tokens: the id,
-    ``piece`` and ``first_token`` (from 0), ``n_tokens``, ``bucket``,
+    ``piece`` and ``first_token`` (from 0), its ``text``, ``n_tokens``, ``bucket``,
     ``padded_tokens`` (the bucket's limit), ``batch`` (from 0 in the bucket)
     and ``place`` in the batch. A batch holds as many rows as fit ``batch_tokens``
     when padded. Null and empty texts are one piece of 0 tokens; repeated rows
-    are packed each on their own. ``tokens`` counts a text's tokens; by default
-    words and signs.
+    are packed each on their own. For another tokenizer, ``pieces`` cuts a text
+    into an array of full pieces and a last one, and ``tokens`` counts the tokens of a piece; by default
+    both go by words and signs.
     """
     if batch_tokens < max_tokens:
         raise ValueError("a batch must hold the longest piece")
-    sized = docs.select(F.col(id_col).alias("id"), (token_count(F.col(text_col)) if tokens is None else tokens).alias("tokens"))
-    last_piece = f"cast((greatest(tokens, 1) - 1) div {max_tokens} as int)"
-    pieces = stored(sized.select("id", "tokens", F.explode(F.expr(f"sequence(0, {last_piece})")).alias("piece"))
-                    .select("id", "piece", (F.col("piece").cast("long") * max_tokens).alias("first_token"),
-                            F.least(F.col("tokens") - F.col("piece").cast("long") * max_tokens, F.lit(max_tokens)).alias("n_tokens")))
+    cut = cut_text(F.col(text_col), max_tokens) if pieces is None else pieces
+    cut_docs = docs.select(F.col(id_col).alias("id"), F.posexplode(cut).alias("piece", "text"))
+    # Only lengths are sorted and numbered; the texts wait in a written table and join their places at the end.
+    work = new_work_dir(docs.sparkSession, "packing")
+    cut_docs.withColumn("n_tokens", tokens(F.col("text"))).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(work)
+    written = docs.sparkSession.read.parquet(work)
+    sized = written.drop("text")
     unit = F.expr(f"shiftleft(1L, greatest(length(bin(n_tokens)) - {LIMIT_BITS}, 0))")
     limit = F.least(F.ceil(F.col("n_tokens") / unit) * unit, F.lit(max_tokens))
-    bars = sorted(tuple(r) for r in pieces.groupBy(limit.alias("limit")).count().collect())
+    bars = sorted(tuple(r) for r in sized.groupBy(limit.alias("limit")).count().collect())
     limits = bucket_limits(np.array([b[0] for b in bars]), np.array([b[1] for b in bars]), buckets) if bars else [max_tokens]
     bounds = F.array(*[F.lit(x).cast("long") for x in limits])
-    bucketed = pieces.withColumn("bucket", F.size(F.filter(bounds, lambda b: b < F.col("n_tokens"))))
+    bucketed = sized.withColumn("bucket", F.size(F.filter(bounds, lambda b: b < F.col("n_tokens"))))
     # Rows of a bucket are dealt to batches in a shuffled, repeatable order.
     placed = number_rows(bucketed.withColumn("dealt", F.xxhash64("id", "piece")), "bucket", ["dealt", "id", "piece"], "row", few_groups=True)
     padded = F.element_at(bounds, F.col("bucket") + 1)
     room = F.floor(F.lit(batch_tokens) / F.greatest(padded, F.lit(1)))
-    return placed.select(F.col("id").alias(id_col), "piece", "first_token", "n_tokens", "bucket", padded.alias("padded_tokens"),
-                         F.floor(F.col("row") / room).alias("batch"), (F.col("row") % room).cast("int").alias("place"))
+    first = F.col("piece").cast("long") * max_tokens
+    return placed.join(written.select("row_id", "text"), "row_id").select(
+        F.col("id").alias(id_col), "piece", first.alias("first_token"), "text", "n_tokens", "bucket", padded.alias("padded_tokens"),
+        F.floor(F.col("row") / room).alias("batch"), (F.col("row") % room).cast("int").alias("place"))

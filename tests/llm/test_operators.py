@@ -219,6 +219,17 @@ def test_packing_places_every_token_once(docs, rows):
     assert total == expected
     places = Counter((r["bucket"], r["batch"], r["place"]) for r in found)
     assert max(places.values()) == 1
+    assert all(tokens(r["text"]) == r["n_tokens"] for r in found)
+
+
+def test_batches_hold_the_texts(spark):
+    long = " \n" + "ab, c\td_1!  " * 20_000
+    table = spark.createDataFrame([(1, long), (2, "short  text. "), (2, "short  text. "), (3, None), (4, "  ")], "doc_id long, text string")
+    texts = defaultdict(list)
+    for r in packing.pack(table).orderBy("doc_id", "piece").collect():
+        texts[r["doc_id"]].append(r["text"])
+    assert "".join(texts.pop(1)) == long
+    assert texts == {2: ["short  text. "] * 2, 3: [None], 4: ["  "]}
 
 
 def test_text_counts_match_plain_counts(docs, rows):
