@@ -165,7 +165,12 @@ def language_column(spark, model: LanguageModel, text: Column) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """Drop documents without a recognisable language (null texts, texts without a letter); all columns stay as they are."""
+    """Drop documents without a recognisable language (null texts, texts without a letter); all columns stay as they are.
+
+    Without any labelled row to learn from, every text with a letter stays.
+    """
     model = train(docs, text_col, lang_col, id_col)
+    if model.families is None:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
     seen = docs.withColumn("__language", language_column(docs.sparkSession, model, F.col(text_col)))
     return seen.filter(F.col("__language.lang_pred") != UNKNOWN).drop("__language")

@@ -274,6 +274,11 @@ def test_languages_on_held_out_texts(spark):
     assert languages.keep_known_languages(table).filter("doc_id >= 900").select("doc_id").collect() == [(902,)]
 
 
+def test_unlabelled_texts_keep_their_place(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 ?!", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in languages.keep_known_languages(table).collect()) == [1, 2]
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The words that mark a toxic text are made up; half of the later texts use endings never seen in training."""
     draw = random.Random(3)
