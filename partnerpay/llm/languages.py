@@ -7,6 +7,7 @@ languages of each family.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,7 +33,7 @@ UNKNOWN = "und"
 # Training rows for each language; the sample is chosen by a hash of the id.
 SAMPLE_PER_LANGUAGE = 500
 _CHARS_AT_ONCE = 1 << 20
-_LETTERS = np.array([chr(i).isalpha() for i in range(0x3000)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def family_of(lang: str) -> str:
@@ -46,7 +47,7 @@ def features(text: str | None) -> np.ndarray | None:
     any_letter = False
     for i in range(0, len(points), _CHARS_AT_ONCE):
         part = points[i:i + _CHARS_AT_ONCE]
-        letter = np.where(part < len(_LETTERS), _LETTERS[np.minimum(part, len(_LETTERS) - 1)], True)
+        letter = _LETTERS[part]
         any_letter |= bool(letter.any())
         part = np.where(letter, part, np.uint32(32))
         part = part[np.append(True, (part[1:] != 32) | (part[:-1] != 32))]  # one space between words

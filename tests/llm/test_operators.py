@@ -279,6 +279,11 @@ def test_unlabelled_texts_keep_their_place(spark):
     assert sorted(r["doc_id"] for r in languages.keep_known_languages(table).collect()) == [1, 2]
 
 
+def test_signs_beyond_the_basic_scripts_are_no_letters():
+    assert all(languages.features(text) is None for text in ("😀🎉", "。、「」", "１２３"))
+    assert all(languages.features(text) is not None for text in ("漢字。", "한국어", "𠀀"))
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The words that mark a toxic text are made up; half of the later texts use endings never seen in training."""
     draw = random.Random(3)
