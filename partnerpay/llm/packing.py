@@ -19,8 +19,6 @@ from partnerpay.session import new_work_dir
 
 # Words (runs of letters, digits and underscores) and single other signs.
 TOKENS = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]"
-# Bucket limits are lengths with this many leading bits, so the histogram has a few hundred bars for each doubling.
-LIMIT_BITS = 8
 
 
 def token_count(text: Column) -> Column:
@@ -37,18 +35,29 @@ def cut_text(text: Column, max_tokens: int) -> Column:
 
 def bucket_limits(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[int]:
     """The limits, at most ``buckets``, that minimise padding for ``rows[i]`` rows of each limit ``lengths[i]`` (ascending)."""
-    n, before = len(lengths), np.concatenate([[0], np.cumsum(rows, dtype=np.float64)])
+    n, lengths, before = len(lengths), lengths.tolist(), [0, *np.cumsum(rows).tolist()]
     # Padding is the padded size less a constant, so the padded size is minimised.
-    best = np.full(n + 1, np.inf)
-    best[0] = 0
+    best = [0] + [None] * n
     cuts = []
     for _ in range(min(buckets, n)):
-        new, cut = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
-        new[0] = 0
+        new, cut = [0] + [None] * n, [0] * (n + 1)
+        # A bucket that starts at i costs best[i] - length * before[i] and a term common to all i: lines
+        # over the length, of which only the lower hull counts. Lengths ascend, so it is walked once.
+        hull: list[int] = []
+        at = 0
         for j in range(1, n + 1):
-            sizes = best[:j] + lengths[j - 1] * (before[j] - before[:j])
-            cut[j] = int(np.argmin(sizes))
-            new[j] = sizes[cut[j]]
+            i = j - 1
+            if best[i] is not None:
+                while len(hull) > 1 and ((best[i] - best[hull[-2]]) * (before[hull[-1]] - before[hull[-2]])
+                                         <= (best[hull[-1]] - best[hull[-2]]) * (before[i] - before[hull[-2]])):
+                    hull.pop()
+                hull.append(i)
+                at = min(at, len(hull) - 1)
+            size = lengths[j - 1]
+            while at + 1 < len(hull) and best[hull[at + 1]] - size * before[hull[at + 1]] <= best[hull[at]] - size * before[hull[at]]:
+                at += 1
+            cut[j] = hull[at]
+            new[j] = best[cut[j]] + size * (before[j] - before[cut[j]])
         best = new
         cuts.append(cut)
     limits, j = [], n
@@ -81,9 +90,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pieces
     cut_docs.withColumn("n_tokens", tokens(F.col("text"))).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(work)
     written = docs.sparkSession.read.parquet(work)
     sized = written.drop("text")
-    unit = F.expr(f"shiftleft(1L, greatest(length(bin(n_tokens)) - {LIMIT_BITS}, 0))")
-    limit = F.least(F.ceil(F.col("n_tokens") / unit) * unit, F.lit(max_tokens))
-    bars = sorted(tuple(r) for r in sized.groupBy(limit.alias("limit")).count().collect())
+    bars = sorted(tuple(r) for r in sized.groupBy("n_tokens").count().collect())
     limits = bucket_limits(np.array([b[0] for b in bars]), np.array([b[1] for b in bars]), buckets) if bars else [max_tokens]
     bounds = F.array(*[F.lit(x).cast("long") for x in limits])
     bucketed = sized.withColumn("bucket", F.size(F.filter(bounds, lambda b: b < F.col("n_tokens"))))

@@ -222,6 +222,11 @@ def test_packing_places_every_token_once(docs, rows):
     assert all(tokens(r["text"]) == r["n_tokens"] for r in found)
 
 
+def test_texts_of_one_length_need_no_padding(spark):
+    table = spark.createDataFrame([(i, "w " * 1025) for i in range(5)], "doc_id long, text string")
+    assert {r["padded_tokens"] for r in packing.pack(table).collect()} == {1025}
+
+
 def test_batches_hold_the_texts(spark):
     long = " \n" + "ab, c\td_1!  " * 20_000
     table = spark.createDataFrame([(1, long), (2, "short  text. "), (2, "short  text. "), (3, None), (4, "  ")], "doc_id long, text string")
