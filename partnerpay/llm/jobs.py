@@ -26,7 +26,7 @@ def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate secret of every document with its chance to be one."""
     docs = read(spark, folder, "documents")
     found = secret_scan.scan_secrets(docs)
-    ids = docs.filter(F.col("text").rlike(secret_scan.CANDIDATE)).select("doc_id", text_key(F.col("text")).alias("key"), F.col("source").alias("of"))
+    ids = docs.filter(secret_scan.suspect(F.col("text"))).select("doc_id", text_key(F.col("text")).alias("key"), F.col("source").alias("of"))
     return ids.join(found, (ids["key"] == found["key"]) & ids["of"].eqNullSafe(found["path"])).select("doc_id", "path", "secret", "before", "after", "chance", "is_secret")
 
 

@@ -1,7 +1,7 @@
 """Secrets in text: candidate strings judged by a random forest.
 
-Candidates are long runs of key characters with a digit. A forest looks at
-their length, how often letters, capitals and digits take turns, how much of
+Candidates are long runs of key characters, values given to a credential word
+and passwords in web addresses. A forest looks at their length, how often letters, capitals and digits take turns, how much of
 them is made of dictionary words, the path and the neighbouring words. It is
 trained on labelled findings and removes the false positives.
 """
@@ -18,27 +18,49 @@ from partnerpay.llm.rows import stored, text_key
 
 SPACE = r"[\x20\x09-\x0D]+"
 CANDIDATE = r"([A-Za-z0-9+/_\-]{16,}={0,2})"
-CREDENTIAL_WORD = r"(?i)token|secret|passw|pwd|api[_-]?key|\bkey\b|auth|bearer|credential|private"
+CREDENTIAL = r"token|secret|passw|pwd|api[_-]?key|(?<![A-Za-z])key\b|[_-]key\b|auth(?!or(?!i[sz]))|bearer|credential|private"
+ADDRESS_USER = r"://[^\s:/@]*:"
+CREDENTIAL_WORD = rf"(?i){CREDENTIAL}|{ADDRESS_USER}(?:\s|$)"
+# A value in quotes, or else up to white space, the next setting or closing signs.
+_VALUE = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|["'`]?((?:(?![;&,][\w .-]{0,40}[=:]|["'`;,)\]}]*(?:\s|$))\S)++))"""
+ASSIGNED = rf"""(?i)((?:{CREDENTIAL})[\w.-]{{0,40}}["'`\]]{{0,2}}[ \t]{{0,20}}(?::=|=>|={{1,3}}|:(?!//))[ \t]{{0,20}}(?:(?:bearer|basic)[ \t]+)?)(?!["'`]?\w+://){_VALUE}"""
+IN_ADDRESS = rf"({ADDRESS_USER})([^\s/]+)(?=@)"
+# Noncharacters, which no text holds, stand around a value so that it stays one word.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+# A value that refers to a secret kept elsewhere, or none at all.
+REFERENCE = r"(?i)^[$%]?[{(<\[].*[})>\]]?$|^\$\w+$|^[\w.]+[(\[].*$|^(?:none|null|nil|true|false|undefined)$"
 IDENTIFIER_WORD = r"(?i)sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|hash|build|serial|\bid\b"
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|your[_-]|placeholder|xxxx|0{6}|1234567|abcdef"
 TEST_PATH = r"(?i)(?:^|[/_.-])(?:tests?|examples?|samples?|docs?|fixtures?|mocks?)(?=$|[/_.-])"
-FEATURES = ["length", "turns", "digits", "variety", "dictionary", "hex", "credential", "identifier", "placeholder", "test_path"]
+FEATURES = ["length", "turns", "digits", "variety", "dictionary", "hex", "credential", "identifier", "placeholder", "test_path", "reference", "signs", "lower"]
 # A dictionary word is plain lower-case letters and stands in several texts.
 DICTIONARY_WORD = r"^[a-z]{4,12}$"
 DICTIONARY_TEXTS = 3
-EXAMPLES = 4000
+EXAMPLES = 9000
 MIN_CHANCE = 0.5
 
 
+def suspect(text: Column) -> Column:
+    """Whether a text can hold a candidate; the plain searches for signs spare most texts the slower patterns."""
+    given = (text.contains("=") | text.contains(":")) & text.rlike(ASSIGNED)
+    return F.coalesce(text.rlike(CANDIDATE) | given | text.contains("://") & text.rlike(IN_ADDRESS), F.lit(False))
+
+
+def marked_words(text: Column) -> Column:
+    """The words of a text; a value given to a credential word is one word between ``OPEN`` and ``CLOSE``, blanks included."""
+    marked = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$5 {OPEN}$2$3$4$6{CLOSE} "))
+    return F.regexp_extract_all(marked, F.lit(rf"({OPEN}[^{CLOSE}]*+{CLOSE}|[^\x20\x09-\x0D{OPEN}]++)"))
+
+
 def candidates(text: Column) -> Column:
-    """Each candidate of a text with the three words ``before`` it and the two ``after`` it; a word's own rest counts as before."""
+    """Each candidate of a text's marked words with the three words ``before`` it and the two ``after`` it; a word's own rest counts as before."""
     return F.expr(f"""
         flatten(transform(
-            filter(transform({text}, (w, i) -> struct(w, i)), x -> length(x.w) >= 16 and x.w rlike '[0-9]' and x.w rlike r'{CANDIDATE}'),
-            x -> transform(filter(regexp_extract_all(x.w, r'{CANDIDATE}', 1), c -> c rlike '[0-9]' and c rlike '[A-Za-z]'),
+            filter(transform({text}, (w, i) -> struct(w, i)), x -> startswith(x.w, '{OPEN}') or length(x.w) >= 16 and x.w rlike r'{CANDIDATE}'),
+            x -> transform(if(startswith(x.w, '{OPEN}'), array(translate(x.w, '{OPEN}{CLOSE}', '')), filter(regexp_extract_all(x.w, r'{CANDIDATE}', 1), c -> c rlike '[A-Za-z]')),
                  c -> struct(c as secret,
-                             concat_ws(' ', slice({text}, greatest(x.i - 2, 1), least(x.i, 3)), substring_index(x.w, c, 1)) as before,
-                             array_join(slice({text}, x.i + 2, 2), ' ') as after))))""")
+                             concat_ws(' ', slice({text}, greatest(x.i - 2, 1), least(x.i, 3)), if(startswith(x.w, '{OPEN}'), '', substring_index(x.w, c, 1))) as before,
+                             translate(array_join(slice({text}, x.i + 2, 2), ' '), '{OPEN}{CLOSE}', '') as after))))""")
 
 
 def dictionary(docs: DataFrame, text_col: str, wanted: DataFrame, min_texts: int = DICTIONARY_TEXTS) -> DataFrame:
@@ -58,7 +80,8 @@ def _with_features(findings: DataFrame) -> DataFrame:
         "*", size.cast("double").alias("length"), (F.length(kinds) / size).alias("turns"), (F.length(F.regexp_replace(secret, "[^0-9]", "")) / size).alias("digits"),
         (F.size(F.array_distinct(F.split(secret, ""))) / F.least(size, F.lit(40))).alias("variety"), (F.col("known") / size).alias("dictionary"),
         flag(secret.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")).alias("hex"), flag(F.col("before").rlike(CREDENTIAL_WORD)).alias("credential"), flag(near.rlike(IDENTIFIER_WORD)).alias("identifier"),
-        flag(F.concat_ws(" ", near, secret).rlike(PLACEHOLDER)).alias("placeholder"), flag(F.col("path").rlike(TEST_PATH)).alias("test_path"))
+        flag(F.concat_ws(" ", near, secret).rlike(PLACEHOLDER)).alias("placeholder"), flag(F.col("path").rlike(TEST_PATH)).alias("test_path"),
+        flag(secret.rlike(REFERENCE)).alias("reference"), (F.length(F.regexp_replace(secret, "[A-Za-z0-9]", "")) / size).alias("signs"), flag(secret.rlike("^[A-Z]?[a-z]+$")).alias("lower"))
 
 
 def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
@@ -68,8 +91,10 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     reviewed findings with the same columns and ``is_secret`` (0 or 1).
     """
     hexed, coded = "sha2(cast(id as string), 256)", "regexp_replace(base64(unhex(sha2(concat('k', id), 512))), '[+/=]', 'Z')"
+    letters = f"translate({hexed}, '0123456789', 'ghiklmnoprs')"
     pick = lambda *values: f"element_at(array({', '.join(repr(v) for v in values)}), 1 + cast(pmod(xxhash64(id, 5), {len(values)}) as int))"
     credential = pick('token = "', "api_key:", "secret=", "Authorization: Bearer ", "password: ", "auth token ", "private key ", 'TOKEN = "')
+    given = pick("password =", "passwd:", "db_password=", "secret:", "token =", "api_key =", "pwd=", "postgres://user:")
     identifier = pick("sha256:", "commit ", "md5 checksum ", "build id ", "uuid ", "etag: ", "revision ", "integrity ")
     plain = pick("see", "the file", "from", "called", "of the", "and")
     cases = [
@@ -81,6 +106,18 @@ def example_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (f"concat('your-', {pick('token', 'secret', 'password', 'example')}, '-here-', id % 100)", credential, "12", 0),
         (f"concat({pick('quarterly', 'customer', 'partner', 'commission')}, '_report_', {pick('final', 'draft', 'summary')}, '_', 2000 + id % 30)", plain, "20", 0),
         (f"concat(repeat(cast(id % 10 as string), 12), {pick('abcdef', 'xxxx', 'test')})", credential, "0", 0),
+        # Passwords, keys broken up by signs and long keys without a digit.
+        (f"concat(initcap(substr({letters}, 1, 2 + id % 4)), id % 97, {pick('!', '$', '@', '.', '#', '%')}, substr({letters}, 9, 1 + id div 7 % 5))", given, "0", 1),
+        (f"concat(substr({letters}, 1, 3 + id % 5), id % 977)", given, "0", 1),
+        (f"concat_ws({pick('.', '$', '!', '@')}, substr({coded}, 1, 6 + id % 9), substr({coded}, 20, 5 + id % 7), substr({coded}, 40, 8))", given, "0", 1),
+        (f"substr(translate({coded}, '0123456789', 'qWxRtYpLsD'), 1, 18 + id % 30)", given, "0", 1),
+        # Plain words, numbers and references after a credential word, long words and paths anywhere.
+        (f"{pick('required', 'optional', 'the', 'is', 'value', 'string', 'Optional', 'a', 'missing', 'invalid')}", given, "0", 0),
+        ("cast(pmod(xxhash64(id), 5000) as string)", given, "0", 0),
+        (f"concat({pick('os.environ[', 'getenv(', '${', 'config.get(', '<')}, substr({letters}, 1, 6), {pick(']', ')', '}', '>')})", given, "0", 0),
+        (f"substr({letters}, 1, 16 + id % 14)", plain, "0", 0),
+        (f"concat_ws({pick('/', '_', '-')}, substr({letters}, 1, 5 + id % 4), substr({letters}, 10, 7), substr({letters}, 20, 6))", plain, "0", 0),
+        (f"concat(initcap(substr({letters}, 1, 7)), initcap(substr({letters}, 9, 6)), initcap(substr({letters}, 17, 7)))", plain, "0", 0),
     ]
     made = F.lit(None)
     for k, (secret, before, known, label) in enumerate(cases):
@@ -106,7 +143,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None =
     default generated ones.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    worded = docs.filter(F.col(text_col).rlike(CANDIDATE)).select(text_key(F.col(text_col)).alias("key"), path.alias("path"), F.split(F.col(text_col), SPACE).alias("words"))
+    worded = docs.filter(suspect(F.col(text_col))).select(text_key(F.col(text_col)).alias("key"), path.alias("path"), marked_words(F.col(text_col)).alias("words"))
     found = stored(worded.withColumn("found", candidates("words")).select("key", "path", F.explode("found").alias("found")).select("key", "path", "found.*").distinct())
 
     # Letter runs of the candidates, looked up in a dictionary that the texts themselves give.
@@ -123,9 +160,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None
     """Replace every secret in the texts by ``mark``; all rows and other columns stay as they are."""
     secrets = (scan_secrets(docs, text_col, path_col, **scan).filter("is_secret").select("key", "secret").distinct()
                .groupBy("key").agg(F.sort_array(F.collect_set("secret"), asc=False).alias("__secrets")).withColumnRenamed("key", "__key"))
-    suspect = F.coalesce(F.col(text_col).rlike(CANDIDATE), F.lit(False))
+    suspected = suspect(F.col(text_col))
     # Only texts with a candidate meet the findings; the others pass without a shuffle.
-    clean = docs.filter(~suspect)
-    joined = docs.filter(suspect).withColumn("__key", text_key(F.col(text_col))).join(secrets, "__key", "left")
+    clean = docs.filter(~suspected)
+    joined = docs.filter(suspected).withColumn("__key", text_key(F.col(text_col))).join(secrets, "__key", "left")
     cut = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), F.col(text_col), lambda text, s: F.replace(text, s, F.lit(mark)))
     return clean.unionByName(joined.withColumn(text_col, cut).select(*docs.columns))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from partnerpay.llm import components, decontamination, languages, licenses, packing, quality, sharding, simhash, toxicity
+from partnerpay.llm import components, decontamination, languages, licenses, packing, quality, secret_scan, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp string, key string, leaks string, bucket int"
 
@@ -359,6 +359,22 @@ def test_licences_without_a_known_notice_are_not_inherited(spark):
     assert {r["path"]: r["license"] for r in licenses.scan_licenses(table).collect()} == {path: name for path, (_, name) in files.items()}
 
 
+def test_passwords_and_keys_of_any_form_are_removed(spark):
+    # All credentials here are made up for the test.
+    secrets = {
+        'password = "S3cr3t!pw"': "S3cr3t!pw",
+        "Server=db;Password=Qw7$kz.9;Database=x": "Qw7$kz.9",
+        "db_secret = postgres://app:Zt4!mmx9@db.host/main": "Zt4!mmx9",
+        "api_key: 'aB3d.Ef5$gH7!jK9@mN2pQ'": "aB3d.Ef5$gH7!jK9@mN2pQ",
+        "token = qWzRtYpLsDfGhJkXcVbNmQa": "qWzRtYpLsDfGhJkXcVbNmQa",
+        'token = "9f3a77c2be01d4586a9b0c1d2e3f4a5b6c7d8e9f"': "9f3a77c2be01d4586a9b0c1d2e3f4a5b6c7d8e9f",
+    }
+    plain = ["password: required", "the author: Smith", "password = os.environ[NAME]", "an internationalization of words", "max_tokens = 2048"]
+    table = spark.createDataFrame([(i, t, "src/a.py") for i, t in enumerate([*secrets, *plain])], "doc_id long, text string, source string")
+    clean = [r["text"] for r in secret_scan.redact_secrets(table).orderBy("doc_id").collect()]
+    assert clean == [t.replace(s, "[removed]") for t, s in secrets.items()] + plain
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
