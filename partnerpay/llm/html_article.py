@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it; links in an element discount its points. The best
-element is the article, together with those siblings that score well too.
+element is the article, together with those siblings that score well or hold
+text with few links.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|commentlist|respond|disqus\w*|replies|cookies?|consent|gdpr|notice|alert|popup|modal|"
                        r"overlay|newsletter|subscribe|signup|sidebar|side|widget|related|recommended|share|sharing|social|nav|navbar|navigation|menu|breadcrumbs?|"
                        r"pagination|pager|footer|masthead|toolbar|skip|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
+# A list of comments can outgrow its article, so its size does not make it the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|comments?-?(?:list|section|area|wrapper)|respond|disqus\w*|replies)(?=$|\s)", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
                     r"<(/?)([a-zA-Z][\w:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[a-zA-Z/][^>]*(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -39,6 +42,8 @@ class Element:
     name: str
     parent: Element | None = None
     dropped: bool = False
+    marked: bool = False  # named like page furniture
+    comments: bool = False
     parts: list = field(default_factory=list)  # texts and elements in page order
     chars: int = 0
     link_chars: int = 0
@@ -71,10 +76,11 @@ def parse(html: str) -> Element:
                 at = up.parent
             up = up.parent
         marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m[4]))
-        furniture = name in SKIPPED or name not in ("html", "body", "article", "main") and bool(FURNITURE.search(marks) or _HIDDEN.search(m[4]))
+        free = name in ("html", "body", "article", "main")
+        furniture = name in SKIPPED or not free and bool(_HIDDEN.search(m[4]))
         if name == "header" and not _inside(at, "article"):
             furniture = True
-        new = Element(name, at, furniture)
+        new = Element(name, at, furniture, not free and bool(FURNITURE.search(marks)), bool(COMMENTS.search(marks)))
         at.parts.append(new)
         if name not in VOID and not m[4].rstrip().endswith("/"):
             at = new
@@ -98,9 +104,31 @@ def walk(top: Element):
         todo += [x for x in at.parts if isinstance(x, Element) and not x.dropped]
 
 
-def score(root: Element) -> list[Element]:
-    """Give every element its points and return those that got some."""
+def drop_furniture(root: Element) -> None:
+    """Drop the elements named like page furniture, but not one around the page's article.
+
+    Such a wrapper holds all article and main elements of the page, or most of its paragraph points and
+    one of these elements if there are any.
+    """
     elements = list(walk(root))
+    if not any(at.marked for at in elements):
+        return
+    points = paragraph_points(elements)
+    held, articles = {}, {}
+    for at in reversed(elements):
+        inner = [x for x in at.parts if isinstance(x, Element) and not x.dropped]
+        held[id(at)] = points.get(id(at), 0) + sum(held[id(x)] for x in inner)
+        articles[id(at)] = (at.name in ("article", "main")) + sum(articles[id(x)] for x in inner)
+    for at in elements:
+        if at.marked:
+            most = 2 * held[id(at)] > held[id(root)]
+            only = 0 < articles[id(at)] == articles[id(root)]
+            wrapper = only or most and (articles[id(at)] > 0 or not articles[id(root)])
+            at.dropped = not wrapper or at.comments and held[id(at)] < held[id(root)]
+
+
+def paragraph_points(elements: list[Element]) -> dict[int, float]:
+    """Measure the elements and give each one with text of its own points for length and commas, less those for links."""
     for at in reversed(elements):
         own = [x for x in at.parts if isinstance(x, str)]
         inner = [x for x in at.parts if isinstance(x, Element) and not x.dropped]
@@ -108,12 +136,23 @@ def score(root: Element) -> list[Element]:
         at.link_chars = at.chars if at.name == "a" else sum(x.link_chars for x in inner)
         commas = sum(x.count(",") for x in own) + sum(x.points for x in inner if x.name not in BLOCKS)
         at.points = float(commas)  # commas of inline elements belong to the paragraph around them
-    earned: dict[int, float] = {}
+    found = {}
     for at in elements:
         text = at.name in BLOCKS and any(isinstance(x, str) and x.strip() or isinstance(x, Element) and x.name not in BLOCKS and x.chars for x in at.parts)
-        if not text or not at.chars:
+        if text and at.chars:
+            found[id(at)] = (1 + at.points + min(at.chars / 100, 3)) * (1 - at.link_chars / at.chars)
+    return found
+
+
+def score(root: Element) -> list[Element]:
+    """Give every element its points and return those that got some."""
+    elements = list(walk(root))
+    found = paragraph_points(elements)
+    earned: dict[int, float] = {}
+    for at in elements:
+        points = found.get(id(at))
+        if points is None:
             continue
-        points = (1 + at.points + min(at.chars / 100, 3)) * (1 - at.link_chars / at.chars)
         up, share = at.parent or at, 1.0
         for depth in range(2, 6):
             earned[id(up)] = earned.get(id(up), 0) + points * share
@@ -126,7 +165,8 @@ def score(root: Element) -> list[Element]:
 
 
 def main_parts(root: Element) -> list[Element]:
-    """The best element and its good siblings; a marked article or main element around it wins as a whole."""
+    """The best element and its siblings with text; a marked article or main element around it wins as a whole."""
+    drop_furniture(root)
     scored = score(root)
     if not scored:
         return []
@@ -142,9 +182,7 @@ def main_parts(root: Element) -> list[Element]:
     for x in best.parent.parts:
         if isinstance(x, Element) and not x.dropped:
             links = x.link_chars / max(x.chars, 1)
-            paragraph = x.name in ("p", "pre", "blockquote", "ul", "ol", "table") and x.chars > 80 and links < 0.25
-            heading = x.name in ("h1", "h2", "h3") and links < 0.25
-            if x is best or x.points >= MAIN_SHARE * best.points or paragraph or heading:
+            if x is best or x.points >= MAIN_SHARE * best.points or x.chars and links < 0.25:
                 parts.append(x)
     return parts
 

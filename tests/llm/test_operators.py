@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from partnerpay.llm import components, decontamination, languages, licenses, packing, quality, secret_scan, sharding, simhash, toxicity
+from partnerpay.llm import components, decontamination, html_article, languages, licenses, packing, quality, secret_scan, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp string, key string, leaks string, bucket int"
 
@@ -375,6 +375,18 @@ def test_passwords_and_keys_of_any_form_are_removed(spark):
     assert clean == [t.replace(s, "[removed]") for t, s in secrets.items()] + plain
 
 
+def test_articles_in_wrappers_named_like_furniture():
+    body = "".join(f"<p>Paragraph {i}, with words, and more words, to fill a line of the page.</p>" for i in range(4))
+    lines = [f"Paragraph {i}, with words, and more words, to fill a line of the page." for i in range(4)]
+    side = '<div class="sidebar"><p>Latest news, and other things.</p></div><div id="comments">' + "<p>Nice, really, very nice, thanks.</p>" * 40 + "</div>"
+    for start, end in (('<div class="site-content sidebar-right">', "</div>"), ('<div class="post has-comments">', "</div>"), ('<div class="search"><article>', "</article></div>")):
+        assert html_article.article_text(f"<body>{start}{body}{end}</body>").split("\n") == lines
+        assert html_article.article_text(f"<body>{start}{body}{side}{end}</body>").split("\n") == lines
+    assert html_article.article_text(f"<body><div>{body}</div>{side}</body>").split("\n") == lines
+    sections = f"<div><section>{body * 3}</section><section><p>In short: it works.</p></section></div>"
+    assert html_article.article_text(sections).split("\n") == [*lines * 3, "In short: it works."]
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
