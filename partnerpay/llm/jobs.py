@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerpay.llm import decontamination, html_article, languages, packing, quality, secret_scan, sharding, simhash, toxicity
+from partnerpay.llm import decontamination, exact_copies, html_article, languages, packing, phrases, quality, secret_scan, sharding, simhash, toxicity
 from partnerpay.llm.rows import text_key
 from partnerpay.session import configure
 
@@ -82,3 +82,14 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and verdict of every document."""
     judged = quality.judge(read(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+
+
+def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays."""
+    found = exact_copies.exact_copies(read(spark, folder, "documents"), all_digests=True)
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand together most."""
+    return phrases.collocations(read(spark, folder, "documents"))

@@ -48,3 +48,15 @@ def text_key(text: Column) -> Column:
 def row_key(id_: Column, text: Column) -> Column:
     """A key that only rows with the same id and the same text share; null ids are one value."""
     return F.concat(F.coalesce(id_.cast("string"), F.lit("-")), F.lit(":"), text_key(text))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, share: float = 0.001) -> DataFrame:
+    """Join to each row the columns of its group; ``groups`` has one row per ``key`` and its number of rows in ``size``.
+
+    Groups with at least ``share`` of all rows, of which there are ``1 / share``
+    at most, are broadcast, so their rows stay spread over the tasks. The
+    others are joined by a shuffle. Rows with a null key are left out.
+    """
+    large = share * (groups.agg(F.sum(size)).first()[0] or 0)
+    hot = F.broadcast(groups.filter(F.col(size) >= large))
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(groups.filter(F.col(size) < large), key))
