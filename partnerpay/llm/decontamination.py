@@ -13,12 +13,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerpay.llm.rows import stored, text_key
+
 WINDOW_WORDS = 10
 # Item words that one automaton may hold (about 100 MB); more items are spread over several.
 BLOCK_WORDS = 200_000
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _NOT_WORD = bytes(b + 32 if 65 <= b <= 90 else b if _WORD.match(bytes([b])) else 32 for b in range(256))
 
@@ -144,66 +148,96 @@ class Automaton:
         return spans, items
 
 
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: int) -> list[list[tuple[str, bytes]]]:
-    """The test items in blocks of about ``block_words`` words, each small enough to broadcast."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text")).filter("item is not null and text is not null")
-    n_bytes = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = 1 + n_bytes // (6 * block_words)
-    return [[(r.item, bytes(r.text)) for r in items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()] for k in range(blocks)]
+def block_count(items: DataFrame, block_words: int) -> int:
+    """How many blocks of about ``block_words`` words the test items fill."""
+    return 1 + items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // (6 * block_words)
+
 
+def letter_spans(text: bytes, spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Spans of words with the characters they take up: ``first`` and ``past`` count words, ``begin`` and ``end`` characters."""
+    found, letters, at, words = [], 0, 0, [m.span() for m in _WORD.finditer(text.lower())] if spans else []
+    for first, past in spans:
+        begin = letters + len(text[at:words[first][0]].decode(errors="replace"))
+        letters, at = begin + len(text[words[first][0]:words[past - 1][1]].decode(errors="replace")), words[past - 1][1]
+        found.append({"first": first, "past": past, "begin": begin, "end": letters})
+    return found
 
-def _scan_column(spark, automaton: Automaton, text: Column) -> Column:
-    shared = spark.sparkContext.broadcast(automaton)
 
-    @F.pandas_udf("n_words long, spans array<struct<first: int, past: int>>, items array<string>")
+def _scan_column(shared: Broadcast, text: Column) -> Column:
+    @F.pandas_udf("n_words long, spans array<struct<first: int, past: int, begin: int, end: int>>, items array<string>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = words_of(text)
             spans, items = shared.value.passages(words)
-            rows.append((len(words), [{"first": a, "past": b} for a, b in spans], sorted(items)))
+            rows.append((len(words), letter_spans(text, spans), sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
-    return scan(text.cast("binary"))
+    # Spark may repeat a step that it takes for repeatable; this one is worth running once.
+    return scan.asNondeterministic()(text.cast("binary"))
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                     window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add ``leaks``: ``n_words``, merged ``spans`` (``first``, ``past``: word numbers) and ``items`` of each document.
+    """Add ``leaks``: ``n_words``, merged ``spans`` and ``items`` of each document.
 
-    Null and empty texts have no words. Items with a null id or text are left
+    A span gives its first word (``first``, from 0) and the one after its last
+    (``past``), and the same in characters (``begin``, ``end``). Null and empty
+    texts have no words; texts of any length are read whole. Items with a null id or text are left
     out; an item shorter than the window counts only as a whole. Rows and
     their other columns stay as they are.
+
+    One automaton holds ``block_words`` words of the items at most. With more
+    items the texts are scanned once for each block, one block at a time, so
+    neither the driver nor a task ever holds more than one.
     """
-    found, names = docs, []
-    for k, items in enumerate(item_blocks(benchmark, item_col, item_text_col, block_words)):
-        names.append(f"__leaks_{k}")
-        found = found.withColumn(names[-1], _scan_column(docs.sparkSession, Automaton.of(items, window), F.col(text_col)))
-    every = lambda part: F.flatten(F.array(*[F.col(n)[part] for n in names]))
-    leaks = F.struct(F.col(names[0])["n_words"].alias("n_words"), F.array_sort(every("spans")).alias("spans"), F.array_distinct(every("items")).alias("items"))
-    return found.withColumn("leaks", leaks).drop(*names)
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text")).filter("item is not null and text is not null")
+    blocks = block_count(items, block_words)
+
+    def automaton(k: int) -> Broadcast:
+        block = items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()
+        return docs.sparkSession.sparkContext.broadcast(Automaton.of([(r.item, bytes(r.text)) for r in block], window))
+
+    if blocks == 1:
+        return docs.withColumn("leaks", _scan_column(automaton(0), F.col(text_col)))
+    found = None
+    for k in range(blocks):
+        shared = automaton(k)
+        scanned = docs.select(text_key(F.col(text_col)).alias("__key"), _scan_column(shared, F.col(text_col)).alias("leaks"))
+        hits = stored(scanned.filter(F.size("leaks.items") > 0).dropDuplicates(["__key"]))
+        shared.unpersist()
+        found = hits if found is None else found.unionByName(hits)
+    merged = found.groupBy("__key").agg(F.array_sort(F.flatten(F.collect_list("leaks.spans"))).alias("__spans"), F.flatten(F.collect_list("leaks.items")).alias("__items"))
+    n_words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
+    none = lambda column, kind: F.coalesce(column, F.array().cast(kind))
+    leaks = F.struct(n_words.alias("n_words"), none(merge_spans(F.col("__spans")), "array<struct<first: int, past: int, begin: int, end: int>>").alias("spans"),
+                     none(F.col("__items"), "array<string>").alias("items"))
+    keyed = docs.withColumn("__key", text_key(F.col(text_col)))
+    return keyed.join(merged, "__key", "left").withColumn("leaks", leaks).select(*docs.columns, "leaks")
+
+
+def merge_spans(spans: Column) -> Column:
+    """Sorted spans of several blocks, joined where they meet."""
+    def add(seen: Column, s: Column) -> Column:
+        last = F.element_at(seen, -1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["past"], s["past"]).alias("past"), last["begin"].alias("begin"), F.greatest(last["end"], s["end"]).alias("end"))
+        meets = (F.size(seen) > 0) & (F.try_element_at(seen, F.lit(-1))["past"] >= s["first"])
+        return F.when(meets, F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(longer))).otherwise(F.concat(seen, F.array(s)))
+
+    return F.aggregate(spans, F.filter(spans, lambda _: F.lit(False)), add)
 
 
 def hit_words(spans: Column) -> Column:
-    """Words inside any of the sorted spans; spans of different blocks may overlap."""
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("past"))
-    step = lambda seen, s: F.struct((seen["n"] + F.greatest(F.lit(0), s["past"] - F.greatest(s["first"], seen["past"]))).alias("n"),
-                                    F.greatest(seen["past"], s["past"]).alias("past"))
-    return F.aggregate(spans, start, step)["n"]
+    """Words inside the spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["first"])
 
 
-def cut_spans(text: str, spans: list[dict], cut_words: int) -> str:
+def without_spans(text: Column, spans: Column, cut_words: int) -> Column:
     """``text`` without the spans of ``cut_words`` words or more; one space stays where a span was."""
-    cut = [(s["first"], s["past"]) for s in spans if s["past"] - s["first"] >= cut_words]
-    if not cut:
-        return text
-    raw = text.encode()
-    at = [m.span() for m in _WORD.finditer(raw.lower())]
-    kept, end = [], 0
-    for first, past in cut:
-        kept.append(raw[end:max(end, at[first][0])])
-        end = max(end, at[past - 1][1])
-    return b" ".join([*kept, raw[end:]]).decode()
+    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
+    cut = F.aggregate(F.filter(spans, lambda s: s["past"] - s["first"] >= cut_words), start, lambda seen, s: F.struct(
+        F.concat(seen["kept"], F.substring(text, seen["at"] + 1, s["begin"] - seen["at"]), F.lit(" ")).alias("kept"), s["end"].alias("at")))
+    return F.concat(cut["kept"], F.substring(text, cut["at"] + 1, F.length(text)))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", cut_words: int = 1, max_share: float = 0.5, **scan) -> DataFrame:
@@ -213,12 +247,8 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     exceed ``max_share`` of its words goes as a whole. Clean documents, null
     texts and all other columns stay as they are.
     """
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else cut_spans(t, s, cut_words) for t, s in zip(texts, spans, strict=True)], dtype=object)
-
     plain = docs.withColumnRenamed("leaks", "__own_leaks") if "leaks" in docs.columns else docs
     found = leaked_passages(plain, benchmark, text_col, **scan)
     kept = found.filter(hit_words(F.col("leaks.spans")) <= max_share * F.col("leaks.n_words"))
-    text = F.when(F.size("leaks.spans") > 0, cut(F.col(text_col), F.col("leaks.spans"))).otherwise(F.col(text_col))
+    text = F.when(F.size("leaks.spans") > 0, without_spans(F.col(text_col), F.col("leaks.spans"), cut_words)).otherwise(F.col(text_col))
     return kept.withColumn(text_col, text).drop("leaks").withColumnsRenamed({"__own_leaks": "leaks"}).select(*docs.columns)
