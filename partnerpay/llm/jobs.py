@@ -11,9 +11,12 @@ from partnerpay.session import configure
 
 SHARDS = 16
 TOXIC_FROM = 0.3
+# Whole texts go to Python tasks; small batches keep their memory low.
+TEXTS_PER_BATCH = 1000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return configure(spark).read.parquet(f"{folder}/{table}.parquet")
 
 
@@ -65,7 +68,8 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that are not held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     known = docs.filter(~held_out(F.col("doc_id")))
-    net = toxicity.train(known, read(spark, folder, "labels"))
+    labels = read(spark, folder, "labels")
+    net = toxicity.train(known, labels.filter(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_column(spark, net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

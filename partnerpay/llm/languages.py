@@ -8,6 +8,7 @@ languages of each family.
 from __future__ import annotations
 
 import sys
+import zlib
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerpay.llm.rows import sample_below
+
 # Language families by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "germanic": "en de nl af sv da no nb nn is fy lb yi".split(),
@@ -27,7 +30,7 @@ FAMILIES = {
     "indic": "hi ur bn mr ne pa gu".split(),
     "semitic": "ar he mt am".split(),
 }
-FEATURE_BITS = 12
+FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
 UNKNOWN = "und"
 # Training rows for each language; the sample is chosen by a hash of the id.
@@ -139,18 +142,18 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel.of(np.zeros((0, FEATURES)), np.array([], dtype=object))
-    draw = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000))
-    limit = F.lit(0)
+    drawn = F.lit(False)
     for lang, n in sizes.items():
-        limit = F.when(F.col("lang") == lang, F.lit(int(1_000_000 * per_language / n) + 1)).otherwise(limit)
+        drawn = F.when(F.col("lang") == lang, sample_below(per_language / n, "id", "text")).otherwise(drawn)
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         vectors = map(features, texts)
-        return pd.Series([None if v is None else v.astype(np.float16).tobytes() for v in vectors], dtype=object)
+        # Most counts are 0, so the packed vectors are small.
+        return pd.Series([None if v is None else zlib.compress(v.astype(np.float16).tobytes(), 1) for v in vectors], dtype=object)
 
-    rows = known.filter(draw < limit).select("lang", counted("text").alias("x")).filter("x is not null").orderBy("lang", "x").collect()
-    x = np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float32).reshape(len(rows), FEATURES)
+    rows = known.filter(drawn).select("lang", counted("text").alias("x")).filter("x is not null").orderBy("lang", "x").collect()
+    x = np.array([np.frombuffer(zlib.decompress(r["x"]), np.float16) for r in rows], np.float32).reshape(len(rows), FEATURES)
     return LanguageModel.of(x, np.array([r["lang"] for r in rows], dtype=object))
 
 

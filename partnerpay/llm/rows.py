@@ -60,3 +60,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, share:
     large = share * (groups.agg(F.sum(size)).first()[0] or 0)
     hot = F.broadcast(groups.filter(F.col(size) >= large))
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(groups.filter(F.col(size) < large), key))
+
+
+def sample_below(share: float, *key: str | Column) -> Column:
+    """True for about ``share`` of all rows, chosen by a hash of ``key`` as fine as a share can be."""
+    # The hash is spread over 0 to 1 in steps of 2 ** -53.
+    return F.shiftrightunsigned(F.xxhash64(*key), 11) * F.lit(2.0 ** -53) < F.lit(min(1.0, share))

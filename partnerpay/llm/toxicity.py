@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partnerpay.llm.rows import sample_below
+
 WINDOW, STRIDE = 32, 16
 INPUTS, HIDDEN = 16, 8
 LETTER_ROWS = 1 << 14
@@ -307,10 +309,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     marked = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(F.max(label_col).alias("__toxic"))
     sizes = {r["__toxic"]: r["count"] for r in marked.groupBy("__toxic").count().collect()}
-    limit = F.lit(0)
+    drawn = F.lit(False)
     for value, n in sizes.items():
-        limit = F.when(F.col("__toxic") == value, F.lit(int(1_000_000 * per_class / n) + 1)).otherwise(limit)
-    sample = marked.filter(F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) < limit)
+        drawn = F.when(F.col("__toxic") == value, sample_below(per_class / n, "__id")).otherwise(drawn)
+    sample = marked.filter(drawn)
     # About two times per_class rows of two numbers, whatever the input.
     rows = (docs.join(F.broadcast(sample), F.col(id_col) == F.col("__id")).select("__id", F.col(text_col).alias("text"), "__toxic")
             .orderBy("__id", "text").collect())
