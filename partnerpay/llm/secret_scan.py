@@ -22,8 +22,8 @@ CREDENTIAL = r"token|secret|passw|pwd|api[_-]?key|(?<![A-Za-z])key\b|[_-]key\b|a
 ADDRESS_USER = r"://[^\s:/@]*:"
 CREDENTIAL_WORD = rf"(?i){CREDENTIAL}|{ADDRESS_USER}(?:\s|$)"
 # A value in quotes, or else up to white space, the next setting or closing signs.
-_VALUE = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|["'`]?((?:(?![;&,][\w .-]{0,40}[=:]|["'`;,)\]}]*(?:\s|$))\S)++))"""
-ASSIGNED = rf"""(?i)((?:{CREDENTIAL})[\w.-]{{0,40}}["'`\]]{{0,2}}[ \t]{{0,20}}(?::=|=>|={{1,3}}|:(?!//))[ \t]{{0,20}}(?:(?:bearer|basic)[ \t]+)?)(?!["'`]?\w+://){_VALUE}"""
+_VALUE = r"""(?:(")((?:[^"\\\n]|\\.)++)(")|(')((?:[^'\\\n]|\\.)++)(')|(["'`]?)((?:(?![;&,][\w .-]{0,40}[=:]|["'`;,)\]}]*(?:\s|$))\S)++))"""
+ASSIGNED = rf"""(?i)((?:{CREDENTIAL})[\w.-]*+["'`\]]{{0,2}}[ \t]*+(?::=|=>|={{1,3}}|:(?!//))[ \t]*+(?:(?:bearer|basic)[ \t]+)?)(?!["'`]?\w+://){_VALUE}"""
 IN_ADDRESS = rf"({ADDRESS_USER})([^\s/]+)(?=@)"
 # Noncharacters, which no text holds, stand around a value so that it stays one word.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
@@ -48,7 +48,7 @@ def suspect(text: Column) -> Column:
 
 def marked_words(text: Column) -> Column:
     """The words of a text; a value given to a credential word is one word between ``OPEN`` and ``CLOSE``, blanks included."""
-    marked = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$5 {OPEN}$2$3$4$6{CLOSE} "))
+    marked = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$10 {OPEN}$3$6$9$11{CLOSE} "))
     return F.regexp_extract_all(marked, F.lit(rf"({OPEN}[^{CLOSE}]*+{CLOSE}|[^\x20\x09-\x0D{OPEN}]++)"))
 
 
@@ -156,13 +156,26 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None =
     return model.transform(judged).select("key", "path", "secret", "before", "after", chance.alias("chance"), (chance >= min_chance).alias("is_secret"))
 
 
+def without_secrets(text: Column, secrets: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in the place of each of its ``secrets``.
+
+    The text is cut at the same places as in the search: values given to a
+    credential word, runs of key characters and what lies between. Only a whole
+    piece that is a secret goes, so neither part of a secret nor of another word is touched.
+    """
+    marked = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$10$2$5$8{OPEN}$3$6$9$11{CLOSE}$4$7"))
+    pieces = F.regexp_extract_all(marked, F.lit(rf"({OPEN}[^{CLOSE}]*+{CLOSE}|[A-Za-z0-9+/_\-]++={{0,2}}|[^{OPEN}A-Za-z0-9+/_\-]++)"))
+    plain = lambda piece: F.translate(piece, OPEN + CLOSE, "")
+    return F.array_join(F.transform(pieces, lambda piece: F.when(F.array_contains(secrets, plain(piece)), F.lit(mark)).otherwise(plain(piece))), "")
+
+
 def redact_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None = "source", mark: str = "[removed]", **scan) -> DataFrame:
     """Replace every secret in the texts by ``mark``; all rows and other columns stay as they are."""
     secrets = (scan_secrets(docs, text_col, path_col, **scan).filter("is_secret").select("key", "secret").distinct()
-               .groupBy("key").agg(F.sort_array(F.collect_set("secret"), asc=False).alias("__secrets")).withColumnRenamed("key", "__key"))
+               .groupBy("key").agg(F.collect_set("secret").alias("__secrets")).withColumnRenamed("key", "__key"))
     suspected = suspect(F.col(text_col))
     # Only texts with a candidate meet the findings; the others pass without a shuffle.
     clean = docs.filter(~suspected)
     joined = docs.filter(suspected).withColumn("__key", text_key(F.col(text_col))).join(secrets, "__key", "left")
-    cut = F.aggregate(F.coalesce("__secrets", F.array().cast("array<string>")), F.col(text_col), lambda text, s: F.replace(text, s, F.lit(mark)))
+    cut = F.when(F.col("__secrets").isNull(), F.col(text_col)).otherwise(without_secrets(F.col(text_col), F.col("__secrets"), mark))
     return clean.unionByName(joined.withColumn(text_col, cut).select(*docs.columns))
