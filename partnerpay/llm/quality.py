@@ -19,6 +19,9 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 # Rows of the sample on which costs and selectivities are estimated.
 SAMPLE_ROWS = 2000
+# A rule so cheap that it still hides behind the reading of the sample is not repeated any further.
+_MOST_TURNS = 256
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "failed_rule", "base_failed", "kept"]
 
 
 def word_list(text: Column) -> Column:
@@ -79,17 +82,41 @@ def standard_rules(text_col: str = "text") -> list[Rule]:
     ]
 
 
+def rule_seconds(sample: DataFrame, rejects: Column, idle_factor: int = 4) -> tuple[float, int]:
+    """Seconds that one pass of a rule over the stored ``sample`` takes, and how many rows it rejects.
+
+    The sample is read again and again in one job until that job takes
+    ``idle_factor`` times as long as one that tests nothing, whose time is taken off.
+    """
+    def run(turns: int, test: Column) -> tuple[float, int]:
+        rows = sample.withColumn("__turn", F.explode(F.sequence(F.lit(1), F.lit(turns))))
+        began = time.perf_counter()
+        # An aggregate is computed for every repeated row; a filter would be moved below the repetition.
+        found = rows.agg(F.count_if(test & (F.col("__turn") > 0))).first()[0]
+        return time.perf_counter() - began, found
+
+    turns, nothing = 1, F.lit(True)
+    run(turns, rejects)  # the first run also compiles the rule
+    while True:
+        (spent, found), (idle, _) = run(turns, rejects), run(turns, nothing)
+        if spent >= idle_factor * idle or turns >= _MOST_TURNS:
+            return max(spent - idle, 1e-9) / turns, found // turns
+        turns *= 4
+
+
 def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """Rules by rejected rows per second on ``sample``, best first; ties keep their order."""
+    """Rules by rejected rows per second on ``sample``, best first.
+
+    Rules that reject nothing come last, the cheapest of them first.
+    """
     sample = sample.cache()
     sample.count()
     worth = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.filter(rule.rejects).count()
-        worth[rule.name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = rule_seconds(sample, rule.rejects)
+        worth[rule.name] = (rejected / seconds, -seconds)
     sample.unpersist()
-    return sorted(rules, key=lambda r: -worth[r.name])
+    return sorted(rules, key=lambda r: worth[r.name], reverse=True)
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -97,16 +124,17 @@ def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = No
 
     The base limits ask for ``MIN_WORDS`` words, at most half of them in
     repeated runs. The sample only orders the rules; every row gets the full
-    verdict. Null and empty texts fail. Other columns and repeated rows stay.
+    verdict, over its whole text. Null and empty texts fail. Repeated rows and other columns stay, but
+    those named like a result are replaced by it.
     """
     rules = standard_rules(text_col) if rules is None else rules
-    total = docs.count()
-    share = F.lit(int(1_000_000 * sample_rows / max(total, 1)) + 1)
-    sample = with_text_counts(docs.select(text_col).filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share), text_col)
+    docs = docs.drop(*[c for c in RESULTS if c != text_col])
+    # Rows are drawn one by one, so copies of a text are not all in the sample together.
+    drawn = docs.select(text_col).filter(F.rand(7) < min(1.0, sample_rows / max(docs.count(), 1)))
     counted = with_text_counts(docs, text_col)
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     verdict = F.when(base, F.lit("base"))
-    for rule in order_rules(sample, rules):
+    for rule in order_rules(with_text_counts(drawn, text_col), rules):
         verdict = verdict.when(rule.rejects, F.lit(rule.name))
     judged = counted.withColumn("failed_rule", verdict)
     return judged.withColumn("base_failed", base).withColumn("kept", F.col("failed_rule").isNull())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerpay.llm.components import connected_components
-from partnerpay.llm.rows import row_key, stored
+from partnerpay.llm.rows import join_groups, row_key, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -196,10 +196,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leader = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key"))
     points = stored(marked.groupBy("fp").agg(leader.alias("leader"), F.count("*").alias("copies")))
     roots = connected_components(near_links(points.select("fp", "copies"), max_bits))
-    grouped = points.join(roots, points["fp"] == roots["node"], "left").select("fp", "leader", F.coalesce("root", "fp").alias("root"))
-    leaders = grouped.groupBy("root").agg(F.min("leader").alias("first"))
-    named = grouped.join(leaders, "root").select("fp", F.col("first.id").alias("group_id"), F.col("first.key").alias("group_key"))
-    return marked.join(named, "fp").select("id", "key", "fp", "group_id", "group_key")
+    grouped = points.join(roots, points["fp"] == roots["node"], "left").select("fp", "leader", "copies", F.coalesce("root", "fp").alias("root"))
+    leaders = grouped.groupBy("root").agg(F.min("leader").alias("first"), F.count("*").alias("members"))
+    # One group may hold most fingerprints, and one fingerprint most documents.
+    named = join_groups(stored(grouped), leaders, "root", "members").select("fp", "copies", F.col("first.id").alias("group_id"), F.col("first.key").alias("group_key"))
+    return join_groups(marked, stored(named), "fp", "copies").select("id", "key", "fp", "group_id", "group_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
