@@ -28,15 +28,6 @@ def not_in_keep_null(c: Column | str, values: Iterable[str]) -> Column:
     return n.isNull() | ~n.isin(list(values))
 
 
-def code_like_any(c: Column | str, patterns: Iterable[str]) -> Column:
-    """``LIKE`` any of the patterns (``%`` any run, ``_`` any one character)."""
-    n = norm(c)
-    out = F.lit(False)
-    for p in patterns:
-        out = out | n.like(p)
-    return out
-
-
 def contains_word(word: str) -> str:
     """The ``~W`` shorthand of the bucket rules: ``LIKE 'CT%W%'``."""
     return f"CT%{word}%"

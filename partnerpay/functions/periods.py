@@ -104,20 +104,6 @@ def year_to_date_labels(anchor_label: str) -> list[str]:
     return [month_label_of(dt.date(int(year), m, 1)) for m in range(1, month + 1)]
 
 
-def label_month(label: str) -> dt.date:
-    """Month start of a monthly or mid-month label (parameters only)."""
-    import re
-
-    m = re.match(MONTHLY_RE.replace("(?i)", ""), label, flags=re.I)
-    if m:
-        return dt.date(int(m.group(2)), MONTH_NAMES.index(m.group(1).upper()) + 1, 1)
-    m = re.match(MIDMONTH_RE.replace("(?i)", ""), label, flags=re.I)
-    if m:
-        year = int(m.group(2))
-        return dt.date(2000 + year if year < 100 else year, MONTH_ABBR.index(m.group(1).upper()) + 1, 1)
-    raise ValueError(f"not a monthly or mid-month label: {label!r}")
-
-
 def month_frame(spark: SparkSession, months: list[dt.date]) -> DataFrame:
     """A small frame of month starts with their labels (parameters, not data)."""
     return spark.createDataFrame([(m,) for m in months], "month_start date").withColumn(

@@ -143,10 +143,3 @@ def pivot_sum(buckets: Mapping[str, Pred], code: Column | str, amount: Column |
     amt = F.col(amount) if isinstance(amount, str) else amount
     return [F.sum(F.when(flag, amt).otherwise(F.lit(0))).alias(name)
             for name, flag in bucket_flags(buckets, code).items()]
-
-
-def pivot_max(buckets: Mapping[str, Pred], code: Column | str, amount: Column | str) -> list[Column]:
-    """``MAX(CASE WHEN rule THEN amount END)`` per bucket; null when empty.
-    Buckets may overlap and need not add up to the total."""
-    amt = F.col(amount) if isinstance(amount, str) else amount
-    return [F.max(F.when(flag, amt)).alias(name) for name, flag in bucket_flags(buckets, code).items()]

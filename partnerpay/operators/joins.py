@@ -67,28 +67,18 @@ def to_date_totals(monthly: DataFrame, keys: Sequence[str], month_start: str, va
     return monthly.withColumns({"qtd": F.sum(value).over(wq), "ytd": F.sum(value).over(wy)})
 
 
-def totals_on_rows(rows: DataFrame, keys: Sequence[str], value: str, total: str) -> DataFrame:
-    """Each row with the total of ``value`` over its ``keys`` group.
-
-    Computed as a partial aggregate joined back rather than a window, so a
-    hot group (one partner can hold a third of all rows) is summed map-side
-    instead of being gathered into one task. Null keys form one group. The
-    join back is left to adaptive execution: the aggregate's measured size
-    decides between a broadcast and a shuffle join (with skew splitting),
-    without an extra pass to count it first.
+def number_invoice_lines(rows: DataFrame, keys: Sequence[str], value: str, line_of: str, total: str, line: str) -> DataFrame:
+    """Each row with its invoice's ``total`` of ``value`` and its ``line`` number, the dense rank of ``line_of`` (null first).
+
+    One summary row per invoice holds the total and the sorted list of what
+    its lines are for; a row's place in that list is its number, so one join
+    gives both. The sums are combined before they are shuffled, and the
+    list only grows with the kinds of lines, not with a partner's rows. Null
+    keys form one invoice.
     """
-    sums = rows.groupBy(*keys).agg(F.sum(value).alias(total))
-    cond = [rows[k].eqNullSafe(sums[k]) for k in keys]
-    return rows.join(sums, on=cond, how="left").drop(*[sums[k] for k in keys])
-
-
-def dense_rank_on_rows(rows: DataFrame, keys: Sequence[str], order_col: str, rank: str) -> DataFrame:
-    """Each row with the dense rank of ``order_col`` (ascending, nulls first)
-    within its ``keys`` group. Only the distinct (keys, order) values are
-    ranked, then joined back, so hot groups stay small in the window."""
-    distinct = rows.select(*keys, order_col).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
-    ranked = distinct.withColumn(rank, F.dense_rank().over(w).cast("int"))
-    cond = [rows[k].eqNullSafe(ranked[k]) for k in [*keys, order_col]]
-    return rows.join(ranked, on=cond, how="left").drop(
-        *[ranked[k] for k in [*keys, order_col]])
+    none = F.col(line_of).isNull()
+    invoices = rows.groupBy(*keys).agg(F.sum(value).alias(total), F.sort_array(F.collect_set(line_of)).alias("__lines"), F.bool_or(none).cast("int").alias("__first"))
+    own = [F.col(k).alias(f"__{k}") for k in keys]
+    joined = rows.join(invoices.select(*own, total, "__lines", "__first"), [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    number = F.when(none, 1).otherwise(F.array_position("__lines", F.col(line_of)) + F.col("__first")).cast("int")
+    return joined.select(*rows.columns, total, number.alias(line))

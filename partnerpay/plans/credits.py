@@ -93,11 +93,6 @@ def credits_with_period_bounds(credits: DataFrame, periods: DataFrame) -> DataFr
         "creditseq", "period", "period_start_date", "period_end_date")
 
 
-def credits_with_sale(credits: DataFrame, sales: DataFrame) -> DataFrame:
-    """Credits that have a sales transaction (semi join: each credit once)."""
-    return matched(credits_on_sale_key(credits), sales.select(*SALE_KEY), SALE_KEY)
-
-
 # Jobs over a data folder -------------------------------------------------
 
 def run_credit_sale_match(spark: SparkSession, base: str) -> DataFrame:

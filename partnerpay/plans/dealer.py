@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerpay.functions.codes import code_in, code_like_any, norm, not_in_keep_null
+from partnerpay.functions.codes import code_in, norm, not_in_keep_null
 from partnerpay.functions.periods import trailing_month_labels
 from partnerpay.operators.buckets import CONTRACT_BUCKETS, STATEMENT_BUCKETS, SUMMARY_BUCKETS, bucket_flags
 from partnerpay.operators.dimensions import latest_partners, lob_mapping, period_bounds
@@ -50,7 +50,7 @@ STATEMENT_KEYS = [
     "tariff_code", "tariff_desc", "addon_name", "ind_rep_addon_value", "first_name", "last_name",
     "sold_by_dealer_code", "partner_code", "partner_name", "order_id", "line_number", "subline_number",
     "contract_type", "commitment_type", "service_type", "adhoc_trans", "tenure", "payg_topup_dt", "txn_ref_no",
-    "ban", "channel", "channel_full_name", "customer_status", "business_event_type",
+    "ban", "channel", "channel_full_name", "customer_status",
 ]
 
 
@@ -162,8 +162,9 @@ def dealer_statement(details: DataFrame, period_names: Sequence[str], as_of: dt.
     rows = details.where(F.col("period_name").isin(list(period_names)))
     flags = bucket_flags(STATEMENT_BUCKETS, "credit_type")
     buckets = [F.max(F.when(flag, F.col("credit_val"))).alias(name) for name, flag in flags.items()]
-    out = rows.groupBy(*STATEMENT_KEYS, "feed").agg(
-        *buckets,
+    # A transaction belongs to one feed; credits of it may be labelled as different business events.
+    out = rows.groupBy(*STATEMENT_KEYS).agg(
+        F.min("business_event_type").alias("business_event_type"), F.min("feed").alias("feed"), *buckets,
         F.sum("credit_val").alias("total_payment"),
         F.max("connections").alias("connections"),
         F.max("comments").alias("comments"),
@@ -323,51 +324,47 @@ def contract_view(contracts: DataFrame, as_of: dt.date) -> DataFrame:
 
 # Jobs over a data folder -------------------------------------------------
 
-def details_for(spark: SparkSession, base: str, period_names: Sequence[str], as_of: dt.date) -> DataFrame:
-    t = Tables(spark, base)
+def details_for(t: Tables, period_names: Sequence[str], as_of: dt.date) -> DataFrame:
     return dealer_details(t.credits, t.sales_activity, t.event_types, t.classifiers, t.participants, t.periods,
                           period_names, as_of)
 
 
-def stored_details(spark: SparkSession, store: sinks.Store, base: str, period_names: Sequence[str],
+def stored_details(spark: SparkSession, store: sinks.Store, t: Tables, period_names: Sequence[str],
                    as_of: dt.date) -> DataFrame:
     """Write the details of the periods once (each period replaced) and read
     them back for the reports that share them."""
-    rows = details_for(spark, base, period_names, as_of)
+    rows = details_for(t, period_names, as_of)
     name = store.create("dealer_details", rows.schema, partition_by=["period_name"])
-    with_all = rows.cache()
-    for p in period_names:
-        sinks.replace_period(spark, name, with_all, p, "period_name")
-    with_all.unpersist()
+    sinks.replace_period_range(spark, name, rows, period_names, "period_name")
     return spark.table(name).select(*rows.columns)
 
 
 def run_dealer_details(spark: SparkSession, base: str, period: str = DEFAULT_PERIOD,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return stored_details(spark, sinks.Store(spark), base, [period], as_of)
+    return stored_details(spark, sinks.Store(spark), Tables(spark, base), [period], as_of)
 
 
 def run_dealer_statement(spark: SparkSession, base: str, period: str = DEFAULT_PERIOD,
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return dealer_statement(details_for(spark, base, [period], as_of), [period], as_of)
+    return dealer_statement(details_for(Tables(spark, base), [period], as_of), [period], as_of)
 
 
 def run_dealer_summary(spark: SparkSession, base: str, period: str = DEFAULT_PERIOD,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return dealer_summary(details_for(spark, base, [period], as_of), [period])
+    return dealer_summary(details_for(Tables(spark, base), [period], as_of), [period])
 
 
 def run_contract_economics(spark: SparkSession, base: str, period: str = DEFAULT_PERIOD,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return contract_economics(details_for(spark, base, [period], as_of), [period])
+    return contract_economics(details_for(Tables(spark, base), [period], as_of), [period])
 
 
 def run_dealer_summary_view(spark: SparkSession, base: str, feed: str = "PAYG",
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     months = trailing_month_labels(as_of)
-    return dealer_summary_view(dealer_summary(details_for(spark, base, months, as_of), months), feed, as_of)
+    return dealer_summary_view(dealer_summary(details_for(Tables(spark, base), months, as_of), months), feed, as_of)
 
 
 def run_contract_view(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     months = trailing_month_labels(as_of)
-    return contract_view(contract_economics(details_for(spark, base, months, as_of), months), as_of)
+    return contract_view(contract_economics(details_for(Tables(spark, base), months, as_of), months), as_of)

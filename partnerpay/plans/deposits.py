@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partnerpay.functions.periods import monthly_start, trailing_month_labels
 from partnerpay.operators.dimensions import latest_partners, latest_periods
-from partnerpay.operators.joins import dense_rank_on_rows, totals_on_rows
+from partnerpay.operators.joins import number_invoice_lines
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
 
@@ -52,8 +52,7 @@ def deposit_invoice_numbering(deposits: DataFrame, period: str, feed: str = "PAY
     rows = deposits.where((F.col("feed") == feed) & (F.col("period") == period)).select(
         "partner_code", "period", "earning_groups", "deposit_amount")
     keys = ["partner_code", "period"]
-    rows = totals_on_rows(rows, keys, "deposit_amount", "invoice_amount")
-    rows = dense_rank_on_rows(rows, keys, "earning_groups", "line_no")
+    rows = number_invoice_lines(rows, keys, "deposit_amount", "earning_groups", "invoice_amount", "line_no")
     return rows.select("partner_code", "period", "earning_groups", "deposit_amount", "invoice_amount", "line_no")
 
 

@@ -73,6 +73,44 @@ def promote(spark: SparkSession, store: sinks.Store, history: DataFrame, table:
     return spark.table(name).select(*history.columns)
 
 
+REFERENCE_TABLES = ("event_types", "periods", "classifiers", "participants")
+
+
+class PinnedTables(Tables):
+    """The source tables, with the reference tables as they were in one promoted batch."""
+
+    def __init__(self, source: Tables, store: sinks.Store, batch: str):
+        super().__init__(source.spark, source.base)
+        self.store = store
+        self.batch = batch
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in REFERENCE_TABLES:
+            return self.store.read(f"{name}_batches").where(F.col("batch") == self.batch).drop("batch")
+        return super().__getattr__(name)
+
+
+def pin_reference_tables(spark: SparkSession, store: sinks.Store, source: Tables, batch: str) -> PinnedTables:
+    """Stage all reference tables under ``batch`` and promote it: later readers take it from ``promoted_batches``.
+
+    The returned tables stay with this batch, so a promotion during a run
+    changes none of its reports. Pinning a batch again replaces it.
+    """
+    for name in REFERENCE_TABLES:
+        rows = getattr(source, name)
+        table = store.create(f"{name}_batches", rows.withColumn("batch", F.lit("")).schema, partition_by=["batch"])
+        sinks.append_run(spark, table, rows, batch, "batch")
+    promoted = store.create("promoted_batches", "promoted_at timestamp, batch string")
+    sinks.append(spark, promoted, spark.range(1).select(F.current_timestamp().alias("promoted_at"), F.lit(batch).alias("batch")))
+    return PinnedTables(source, store, batch)
+
+
+def promoted_tables(store: sinks.Store, source: Tables) -> PinnedTables:
+    """The source tables with the reference tables of the batch promoted last."""
+    latest = store.read("promoted_batches").agg(F.max_by("batch", "promoted_at")).first()[0]
+    return PinnedTables(source, store, latest)
+
+
 def publish_copy(spark: SparkSession, store: sinks.Store, source: DataFrame, table: str,
                  times: int = 1) -> DataFrame:
     """Full-refresh reporting copy of a reference table."""

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partnerpay.functions.codes import code_in, norm
+from partnerpay.functions.codes import code_in, norm, not_in_keep_null
 from partnerpay.operators.dimensions import lob_mapping
 from partnerpay.operators.joins import SALE_KEY, credits_on_sale_key, once_delivered
 from partnerpay.plans.dealer import EXCLUDED_CREDIT_TYPES
@@ -20,6 +20,7 @@ from partnerpay.sources.tables import Tables
 
 DEFAULT_PERIOD = "April 2026 M"
 DEFAULT_RUN_DATE = dt.date(2026, 5, 10)
+VALUED = dt.date(2026, 6, 30)
 CONNECTION, CLAWBACK = "ET_CONN_UPFR", "ET_CONN_UPFR_BACK"
 
 
@@ -79,8 +80,92 @@ def settlement_reconciliation(counted: DataFrame, lines: DataFrame, payments: Da
     return summed.groupBy("partner_code").agg(*amounts, *found.values()).select("partner_code", *sources, difference.alias("difference"), status.alias("status"))
 
 
+def run_restatement_history(runs: DataFrame, credits: DataFrame, sales: DataFrame, event_types: DataFrame, classifiers: DataFrame) -> DataFrame:
+    """What each period run counted from the data as it stood then, and why its total differs from the run before.
+
+    A run sees credits and sales inserted by its time, and one load of event
+    types: the latest by then, else the first. ``late_amount`` comes from
+    credits inserted after the period's previous run, ``other_change`` from
+    late sales and changed event types.
+
+    A credit meets its period only once, however often that was run: it is
+    placed in the order of the period's runs and summed there, and only these
+    sums are carried to every later run.
+    """
+    runs = runs.select("run_id", "period_name", "run_timestamp").dropDuplicates(["run_id"])
+    order = F.row_number().over(Window.partitionBy("period_name").orderBy("run_timestamp", "run_id")) - 1
+    loads = event_types.select("insert_ts").distinct().withColumnRenamed("insert_ts", "load")
+    by_then = F.max(F.when(F.col("load") <= F.col("run_timestamp"), F.col("load")))
+    # Event types have a handful of loads.
+    runs = (runs.withColumn("turn", order).join(F.broadcast(loads.agg(F.collect_list("load").alias("loads"))))
+            .select("*", F.explode("loads").alias("load")).groupBy("run_id", "period_name", "run_timestamp", "turn")
+            .agg(F.coalesce(by_then, F.min("load")).alias("event_load")).checkpoint())
+
+    sold = sales.groupBy(*SALE_KEY, "feed").agg(F.min("insert_ts").alias("sold_ts"), F.max(norm("data_source")).alias("sale_source"))
+    mapping = lob_mapping(classifiers).select(norm("event_type").alias("event"), norm("credit_type").alias("mapped_type")).distinct()
+    times = runs.groupBy("period_name").agg(F.sort_array(F.collect_list("run_timestamp")).alias("times")).withColumnRenamed("period_name", "period")
+    counted = (credits_on_sale_key(credits).where(not_in_keep_null("ga1_event_description", ["VOLUME CNT"]) & ~code_in("credit_type", EXCLUDED_CREDIT_TYPES))
+               .join(times, "period").join(sold, [*SALE_KEY, "feed"]).where(not_in_keep_null("sale_source", ["LEGACY"]))
+               .withColumns({"event": norm("event_type_id"), "mapped_type": norm("credit_type")}).join(mapping, ["event", "mapped_type"], "left_semi"))
+    runs_before = lambda ts: F.size(F.filter("times", lambda t: t < ts))
+    sums = counted.groupBy(F.col("period").alias("period_name"), "event", runs_before(F.greatest("insert_ts", "sold_ts")).alias("seen_from"), runs_before(F.col("insert_ts")).alias("inserted")).agg(
+        F.count("*").alias("n"), F.sum("credit_amount").alias("amount"))
+    known = event_types.select(F.col("insert_ts").alias("event_load"), norm("eventtypeid").alias("event")).distinct()
+    seen = sums.join(runs.select("run_id", "period_name", "turn", "event_load"), "period_name").where("seen_from <= turn").join(known, ["event_load", "event"], "left_semi")
+    money = lambda c, digits=28: F.coalesce(c, F.lit(0)).cast(f"decimal({digits},4)")
+    totals = seen.groupBy("run_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("total"), F.sum(F.when(F.col("inserted") >= F.col("turn"), F.col("amount"))).alias("late"))
+    found = runs.join(totals, "run_id", "left").select("*", F.coalesce("n", F.lit(0)).alias("counted_credits"), money(F.col("total")).alias("total_payment"))
+    change = (F.col("total_payment") - F.lag("total_payment").over(Window.partitionBy("period_name").orderBy("turn"))).cast("decimal(29,4)")
+    late = F.when(F.col("turn") > 0, money(F.col("late")))
+    return found.withColumns({"change": change, "late_amount": late}).select(
+        "run_id", "period_name", "run_timestamp", "event_load", "counted_credits", "total_payment", "change", "late_amount",
+        (F.col("change") - F.col("late_amount")).cast("decimal(30,4)").alias("other_change"))
+
+
+def clawback_reserve(sales: DataFrame, credits: DataFrame, valued: dt.date) -> DataFrame:
+    """The commission still to be clawed back from each month's connections, as of the month of ``valued``.
+
+    The share of commission recovered at each age (months from connection to
+    clawback) is taken from all months old enough to show it; a month's
+    reserve is its commission times the shares of the ages it has yet to reach.
+    """
+    key, event = ["order_id", "line_number", "subline_number", "feed"], norm("event_type_id")
+    last = valued.year * 12 + valued.month
+    month = F.year("compensation_date") * 12 + F.month("compensation_date")
+    month_of = lambda pick, code: pick(F.when(event == code, month))
+    connected = (sales.where(event.isin(CONNECTION, CLAWBACK) & (month <= last)).groupBy(*key)
+                 .agg(month_of(F.min, CONNECTION).alias("month"), month_of(F.max, CLAWBACK).alias("back")).where("month is not null"))
+    amount_of = lambda code: F.coalesce(F.sum(F.when(event == code, F.col("credit_amount"))), F.lit(0))
+    money = credits_on_sale_key(credits).where(event.isin(CONNECTION, CLAWBACK)).groupBy(*key).agg(amount_of(CONNECTION).alias("paid"), (-amount_of(CLAWBACK)).alias("recovered"))
+    exact = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,4)")
+    cells = (connected.join(money, key, "left").groupBy("month", F.greatest(F.col("back") - F.col("month"), F.lit(0)).alias("age"))
+             .agg(F.count("*").alias("connections"), exact("paid").alias("paid"), exact(F.when(F.col("back").isNotNull(), F.col("recovered"))).alias("recovered"))).checkpoint()
+    # From here on there is one row per calendar month. Month x is the last one old enough to show the age last - x.
+    months = cells.groupBy("month").agg(F.sum("connections").alias("connections"), exact("paid").alias("paid"), exact("recovered").alias("recovered"))
+    at_age = cells.where("age is not null").groupBy((F.lit(last) - F.col("age")).alias("month")).agg(F.sum("recovered").alias("at_age"))
+    every = cells.agg(F.explode(F.sequence(F.min("month"), F.lit(last))).alias("month"))
+    dense = every.join(months, "month", "left").join(at_age, "month", "left")
+    upto = Window.orderBy("month")
+    shown = F.sum(F.coalesce("paid", F.lit(0))).over(upto)
+    rate = F.coalesce(F.when(shown != 0, F.col("at_age").cast("double") / shown.cast("double")), F.lit(0.0))
+    to_come = F.coalesce(F.sum("rate").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return dense.withColumn("rate", rate).withColumn("reserve", F.col("paid").cast("double") * to_come).where("connections is not null").select(
+        F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), ((F.col("month") - 1) % 12 + 1).cast("int"), F.lit(1)).alias("connection_month"),
+        "connections", "paid", "recovered", "reserve")
+
+
 # Jobs over a data folder -------------------------------------------------
 
+def run_restatement(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return run_restatement_history(t.run_requests, t.credits, t.sales_activity, t.event_types, t.classifiers)
+
+
+def run_clawback_reserve(spark: SparkSession, base: str, valued: dt.date = VALUED) -> DataFrame:
+    t = Tables(spark, base)
+    return clawback_reserve(t.sales_activity, t.credits, valued)
+
+
 def run_clawback_recovery(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return clawback_recovery(t.sales_activity, t.credits)
@@ -140,3 +225,40 @@ select creditseq, period, feed, partner_code, credit_type, credit_amount,
   end as reason
 from credits c
 """
+
+RUN_RESTATEMENT_SQL = """
+with r as (select distinct run_id, period_name, run_timestamp from run_requests),
+l as (select distinct insert_ts from event_types),
+run as (select *, coalesce((select max(insert_ts) from l where insert_ts <= run_timestamp), (select min(insert_ts) from l)) as event_load,
+          lag(run_timestamp) over (partition by period_name order by run_timestamp, run_id) as previous from r),
+hit as (
+  select run.run_id, run.previous, c.credit_amount, c.insert_ts from run join credits c on c.period = run.period_name and c.insert_ts <= run.run_timestamp
+  where exists (select 1 from sales_activity s where s.order_id = c.order_id and s.line_number = c.line and s.subline_number = c.subline and s.event_type_id = c.event_type
+                and s.period = c.period and s.feed = c.feed and s.insert_ts <= run.run_timestamp)
+    and not exists (select 1 from sales_activity s where s.order_id = c.order_id and s.line_number = c.line and s.subline_number = c.subline and s.event_type_id = c.event_type
+                    and s.period = c.period and s.feed = c.feed and upper(trim(s.data_source)) = 'LEGACY')
+    and exists (select 1 from event_types e where e.insert_ts = run.event_load and upper(trim(e.eventtypeid)) = upper(trim(c.event_type)))
+    and coalesce(upper(trim(c.ga1_event_description)), '') <> 'VOLUME CNT'
+    and upper(trim(c.credit_type)) not in ('CT_PAYG_ITU', 'CT_PAYG_ITU_EXTRA', 'CT_PAYG_NONITU_TOPUP1_AMOUNT')
+    and exists (select 1 from classifiers m where upper(trim(m.tree_name)) = 'CREDIT MAPPINGS' and m.removedate = date '2200-01-01'
+                and upper(trim(m.name)) = upper(trim(c.credit_type)) and upper(trim(m.genericattribute1)) = upper(trim(c.event_type)))),
+t as (select run_id, count(*) as n, sum(credit_amount) as total, sum(credit_amount) filter (insert_ts > previous) as late from hit group by run_id),
+f as (select run.*, coalesce(n, 0) as counted_credits, coalesce(total, 0) as total_payment, case when previous is not null then coalesce(late, 0) end as late_amount from run left join t using (run_id)),
+g as (select *, total_payment - lag(total_payment) over (partition by period_name order by run_timestamp, run_id) as change from f)
+select run_id, period_name, run_timestamp, event_load, counted_credits, total_payment, change, late_amount, change - late_amount as other_change from g
+"""
+
+CLAWBACK_RESERVE_SQL = """
+with s as (select *, upper(trim(event_type_id)) as ev, date_trunc('month', compensation_date)::date as mon from sales_activity where compensation_date < date '2026-07-01'),
+k as (select order_id, line_number, subline_number, feed, min(mon) filter (ev = 'ET_CONN_UPFR') as m, max(mon) filter (ev = 'ET_CONN_UPFR_BACK') as b from s group by all having m is not null),
+c as (select order_id, line as line_number, subline as subline_number, feed, coalesce(sum(credit_amount) filter (upper(trim(event_type)) = 'ET_CONN_UPFR'), 0) as paid,
+        -coalesce(sum(credit_amount) filter (upper(trim(event_type)) = 'ET_CONN_UPFR_BACK'), 0) as recovered from credits group by all),
+j as (select m, greatest(datediff('month', m, b), 0) as age, coalesce(paid, 0) as paid, case when b is null then 0 else coalesce(recovered, 0) end as recovered
+      from k left join c using (order_id, line_number, subline_number, feed)),
+a as (select cast(unnest(range(0, 600)) as int) as age),
+rate as (select a.age, coalesce((select sum(recovered) from j where j.age = a.age)::double
+           / nullif((select sum(paid) from j where datediff('month', j.m, date '2026-06-01') >= a.age), 0)::double, 0) as rate from a),
+t as (select m, count(*) as connections, sum(paid) as paid, sum(recovered) as recovered from j group by m)
+select m as connection_month, connections, paid, recovered,
+  paid::double * coalesce((select sum(rate) from rate where rate.age > datediff('month', t.m, date '2026-06-01')), 0) as reserve from t
+"""

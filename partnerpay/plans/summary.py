@@ -19,9 +19,12 @@ from partnerpay.sources.tables import Tables
 DEFAULT_PERIOD = "April 2026 M"
 DEFAULT_AS_OF = dt.date(2026, 5, 10)
 
-SUMMARY_COLUMNS = ["period_start_date", "transaction_month", "payment_month", "bus_service_type", "lob",
-                   "partner_code", "partner_name", "volume", "total_payment", "volume_bonus", "vb_flag"]
-VIEW_COLUMNS = SUMMARY_COLUMNS[:9]
+VIEW_COLUMNS = ["period_start_date", "transaction_month", "payment_month", "bus_service_type", "lob",
+                "partner_code", "partner_name", "volume", "total_payment"]
+# The statement's bonuses that the summary adds up.
+BONUS_COLUMNS = ["tariff_bonus", "promotion_bonus", "mrcshare_bonus", "advance_payment_bonus", "usim_refund", "miscellaneous", "volume_bonus",
+                 "tactical_bonus", "addon_bonus", "mrcsubsidy_bonus", "addon_mrcshare_bonus", "addon_mrcsubs_bonus"]
+SUMMARY_COLUMNS = [*VIEW_COLUMNS, *BONUS_COLUMNS, "vb_flag"]
 
 
 def lob_label(lob: Column, event: Column, disconnected: Column, reason: Column) -> Column:
@@ -41,7 +44,7 @@ def lob_label(lob: Column, event: Column, disconnected: Column, reason: Column)
 
 def commission_summary(statement: DataFrame, volume_bonus: dict[str, DataFrame]) -> DataFrame:
     """Branch 1 sums the statement per feed, partner and LOB label in one pass
-    (raw source not ``Legacy``/``Business Paid``), paid the month after;
+    (raw source not ``Legacy``/``Business Paid``), bonus by bonus, paid the month after;
     branch 2 adds each feed's volume-bonus deposits (paid two months after)."""
     rows = statement.where(~F.col("source").isin(list(dealer.EXCLUDED_SOURCES)) & F.col("feed").isin(list(volume_bonus)))
     rows = rows.withColumns({
@@ -51,17 +54,16 @@ def commission_summary(statement: DataFrame, volume_bonus: dict[str, DataFrame])
     })
     branch1 = rows.groupBy("period_start_date", "period_name", "payment_month", "feed", "bus_service_type", "lob_label",
                            "partner_code", "partner_name").agg(
-        F.count(F.lit(1)).alias("volume"), F.sum("total_payment").alias("total_payment"))
+        F.count(F.lit(1)).alias("volume"), *[F.sum(c).cast("decimal(28,4)").alias(c) for c in ("total_payment", *BONUS_COLUMNS)])
     out = branch1.select(
         "period_start_date", F.col("period_name").alias("transaction_month"), "payment_month",
         F.col("feed").alias("bus_service_type"), F.col("lob_label").alias("lob"), "partner_code", "partner_name",
-        "volume", F.col("total_payment").cast("decimal(28,4)").alias("total_payment"),
-        F.lit(None).cast("decimal(18,4)").alias("volume_bonus"), F.lit(None).cast("string").alias("vb_flag"))
+        "volume", "total_payment", *BONUS_COLUMNS, F.lit(None).cast("string").alias("vb_flag"))
     for feed, deposits in volume_bonus.items():
         out = out.unionByName(deposits.select(
             "period_start_date", "transaction_month", "payment_month", F.lit(feed).alias("bus_service_type"), "lob",
             "partner_code", "partner_name", F.lit(None).cast("bigint").alias("volume"),
-            F.col("total_payment").cast("decimal(28,4)").alias("total_payment"), "volume_bonus", "vb_flag"))
+            *[(F.col(c) if c in deposits.columns else F.lit(None)).cast("decimal(28,4)").alias(c) for c in ("total_payment", *BONUS_COLUMNS)], "vb_flag"))
     return out
 
 
@@ -80,7 +82,7 @@ def volume_bonuses(t: Tables, anchor: str) -> dict[str, DataFrame]:
 def summary_for(spark: SparkSession, base: str, anchor: str, as_of: dt.date) -> DataFrame:
     """Both feeds' summaries from one pass of details and statement."""
     months = year_to_date_labels(anchor)
-    statement = dealer.dealer_statement(dealer.details_for(spark, base, months, as_of), months, as_of)
+    statement = dealer.dealer_statement(dealer.details_for(Tables(spark, base), months, as_of), months, as_of)
     return commission_summary(statement, volume_bonuses(Tables(spark, base), anchor))
 
 
@@ -111,7 +113,7 @@ def run_dealer_extract(spark: SparkSession, base: str, feed: str = "PAYG", perio
     from partnerpay.functions.periods import parse_period
 
     store = sinks.Store(spark)
-    statement = dealer.dealer_statement(dealer.details_for(spark, base, [period], as_of), [period], as_of)
+    statement = dealer.dealer_statement(dealer.details_for(Tables(spark, base), [period], as_of), [period], as_of)
     rows = dealer.dealer_extract(statement, feed, period)
     stored = dep.write_period_report(spark, store, f"dealer_extract_{feed.lower()}", rows, period, "period_name")
     tracker = create_sequence_tracker(store)
@@ -125,13 +127,13 @@ def run_dealer_extract(spark: SparkSession, base: str, feed: str = "PAYG", perio
 
 def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
     """Whole period run: queue triggers, take the next one, stage and promote
-    the reference tables, build the period's reports (dealer details once,
+    the reference tables, build the period's reports from that batch (dealer details once,
     then statement, summary, contract economics, extracts, exceptions,
     proposed commission, deposit commissions, rebates, top-up cohort,
     commission summary), refresh the reporting views and close the run.
     ``as_of`` is the run's date, by default the first day after the month.
     Returns one row per written table with its row count."""
-    from partnerpay.plans.loads import promote, staged_history
+    from partnerpay.plans.loads import pin_reference_tables
 
     t = Tables(spark, base)
     store = sinks.Store(spark)
@@ -143,13 +145,9 @@ def run_period_close_run(spark: SparkSession, base: str, as_of: dt.date | None =
     period = period_label_of_mail(F.lit(run["period_name"]))
     period, after = spark.range(1).select(period, F.add_months(monthly_start(period), 1)).first()
     as_of = as_of or after or DEFAULT_AS_OF
-    load_ts = dt.datetime.combine(as_of, dt.time())
-    for name in ("event_types", "periods", "classifiers", "participants"):
-        history = staged_history(spark, store, getattr(t, name).drop("insert_ts", "update_ts"), load_ts, 1,
-                                 f"{name}_history")
-        promote(spark, store, history, f"{name}_current")
+    t = pin_reference_tables(spark, store, t, f"{sinks.load_id(dt.datetime.combine(as_of, dt.time()))}_run{run['run_id']}")
     months = [period]
-    details = dealer.stored_details(spark, store, base, months, as_of)
+    details = dealer.stored_details(spark, store, t, months, as_of)
     reports = {
         "dealer_statement": dealer.dealer_statement(details, months, as_of),
         "dealer_summary": dealer.dealer_summary(details, months),

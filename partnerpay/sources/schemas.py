@@ -97,8 +97,3 @@ SEQUENCE_TRACKER_DDL = "extract_name string, extract_month string, seq_num int"
 def schema(name: str) -> StructType:
     """The declared ``StructType`` of a source table."""
     return StructType.fromDDL(DDL[name])
-
-
-def ddl_of(struct: StructType) -> str:
-    """DDL column list of a ``StructType`` (for ``CREATE TABLE``)."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)

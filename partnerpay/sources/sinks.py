@@ -10,7 +10,10 @@ with ``checkpoint()``, and overwrite just those partitions.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -133,15 +136,16 @@ def replace_period(spark: SparkSession, table: str, rows: DataFrame, period: str
 
 def replace_period_range(spark: SparkSession, table: str, rows: DataFrame, periods: Iterable[str],
                          period_col: str = "period") -> None:
-    """Replace every listed period, clearing those that now have no rows.
-
-    The rows are checkpointed once (to the shared checkpoint folder) so each
-    period's overwrite reads them instead of recomputing their plan."""
+    """Replace every listed period in one write and clear those that now have no rows."""
     periods = list(periods)
-    if len(periods) > 1:
-        rows = rows.where(F.col(period_col).isin(periods)).checkpoint()
-    for period in periods:
-        replace_period(spark, table, rows, period, period_col)
+    listed = lambda df: df.where(F.col(period_col).isin(periods))
+    had = {r[0] for r in listed(spark.table(table)).select(period_col).distinct().collect()}
+    new = listed(rows).checkpoint() if had else listed(rows)
+    _insert(spark, table, new, overwrite=True, dynamic=True)
+    has = {r[0] for r in new.select(period_col).distinct().collect()} if had else set()
+    if had - has:
+        specs = ", ".join(f"PARTITION (`{period_col}` = {sql_literal(p)})" for p in sorted(had - has))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
 def append_run(spark: SparkSession, table: str, rows: DataFrame, run_no: str, run_col: str = "run_no") -> None:
@@ -187,12 +191,30 @@ def daily_snapshot(spark: SparkSession, history: str, rows: DataFrame, as_of: dt
         spark.sql(f"ALTER TABLE {history} DROP IF EXISTS {specs}")
 
 
+STATE_BUCKETS = 64
+BUCKET = "bucket"
+
+
+def create_state_table(store: Store, table: str, columns: str) -> str:
+    """A table of current states, such as an inbox or a run ledger.
+
+    Its rows lie in a fixed number of buckets by a hash of their key, so an
+    update rewrites single buckets and the number of partitions does not grow with the rows.
+    """
+    return store.create(table, f"{columns}, {BUCKET} int", partition_by=[BUCKET])
+
+
 def insert_if_absent(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str],
                      stamp: dt.datetime | None = None) -> None:
     """Insert-only merge: rows whose key is already in the table (or repeated
-    within ``rows``) are not inserted again. Inserted rows get ``insert_ts``."""
-    current = spark.table(table).select(*keys)
-    new = rows.dropDuplicates(list(keys)).join(current, on=list(keys), how="left_anti")
+    within ``rows``) are not inserted again. Inserted rows get ``insert_ts``.
+    Only the buckets that the new rows fall into are read."""
+    new, current = rows.dropDuplicates(list(keys)), spark.table(table)
+    if BUCKET in _partition_columns(spark, table):
+        new = new.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS)).cast("int")).checkpoint()
+        buckets = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        current = current.where(F.col(BUCKET).isin(buckets))
+    new = new.join(current.select(*keys), on=list(keys), how="left_anti")
     if stamp is not None:
         new = new.withColumn("insert_ts", F.lit(stamp).cast("timestamp"))
     append(spark, table, new)
@@ -227,21 +249,75 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return target.join(rows.select(*keys), on=list(keys), how="left_anti").unionByName(rows)
 
 
+def write_one_file(rows: DataFrame, path: str, first_line: str | None = None) -> None:
+    """Write text lines (one string column) as the single file ``path``, in the order of ``rows``.
+
+    The tasks write parts into a folder of their own; the parts' bytes are then
+    copied one after another, so neither a task nor the driver holds the
+    whole. A file that is there already is replaced.
+    """
+    spark = rows.sparkSession
+    parts = f"{path}.{uuid.uuid4().hex}"
+    rows.write.text(parts)
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    folder = hadoop.fs.Path(parts)
+    files = folder.getFileSystem(conf)
+    out = files.create(hadoop.fs.Path(path), True)
+    try:
+        if first_line is not None:
+            out.write(bytearray((first_line + "\n").encode()))
+        for name in sorted(s.getPath().getName() for s in files.listStatus(folder)):
+            if name.startswith("part-"):
+                part = files.open(hadoop.fs.Path(folder, name))
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, 1 << 16, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+    files.delete(folder, True)
+
+
+def _csv_field(c: Column) -> Column:
+    text = F.coalesce(c.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\n\r]'), quoted).otherwise(text)
+
+
 def write_csv_extract(df: DataFrame, labels: Mapping[str, str], path: str) -> bool:
-    """Comma CSV with display headers; nothing is written when empty.
+    """One comma CSV file with display headers; nothing is written when empty.
 
-    Leading and trailing spaces are kept (Spark trims them by default).
+    Values with a comma, quote or line break are quoted, quotes doubled; null is empty.
     Returns whether a file was written.
     """
     if df.isEmpty():
         return False
-    out = df.select(*[F.col(c).alias(label) for c, label in labels.items()])
-    (out.write.mode("overwrite").option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(labels.values())
+    write_one_file(df.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in labels]).alias("line")), path, header.getvalue())
     return True
 
 
+def stage_release(rows: DataFrame, store: Store, table: str) -> str:
+    """First step of a release: write ``rows`` into a folder of their own, which no reader sees yet."""
+    folder = f"{store.location}/{table}_releases/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return folder
+
+
+def publish_release(spark: SparkSession, table: str, slice_: Mapping[str, object], folder: str) -> None:
+    """Second step: point one partition of the published ``table`` to a staged folder.
+
+    The catalog changes the place at once, so readers see the former copy or
+    the new one, and a run that never gets here leaves the former copy as it was.
+    """
+    spec = ", ".join(f"`{k}` = {sql_literal(v)}" for k, v in slice_.items())
+    place = sql_literal(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {place}")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {place}")
+    spark.catalog.refreshTable(table)
+
+
 def escape_field(c: Column, sep: str = "~") -> Column:
     """Precede backslash, the separator, double quote, LF and CR with a
     backslash; null becomes the empty string."""
@@ -256,8 +332,8 @@ def delimited_lines(df: DataFrame, fields: Sequence[Column | str], sep: str = "~
 
 
 def write_delimited(lines: DataFrame, path: str) -> bool:
-    """Write a headerless text file of ``line``; nothing when there are no lines."""
+    """Write ``line`` as one headerless text file; nothing when there are no lines."""
     if lines.isEmpty():
         return False
-    lines.select("line").write.mode("overwrite").text(path)
+    write_one_file(lines.select("line"), path)
     return True

@@ -20,7 +20,7 @@ def _total(df, col):
 
 
 def test_statement_and_summary_reconcile_to_details(spark, small):
-    details = dealer.details_for(spark, small, [PERIOD], AS_OF)
+    details = dealer.details_for(Tables(spark, small), [PERIOD], AS_OF)
     statement = dealer.dealer_statement(details, [PERIOD], AS_OF)
     assert _total(statement, "total_payment") == _total(details, "credit_val")
     summary = dealer.dealer_summary(details, [PERIOD])
@@ -63,7 +63,7 @@ def _plan(df):
 
 
 def test_details_plan_is_jvm_side_and_prunes_at_the_scan(spark, small):
-    details = dealer.details_for(spark, small, [PERIOD], AS_OF)
+    details = dealer.details_for(Tables(spark, small), [PERIOD], AS_OF)
     plan = _plan(details)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan

@@ -15,7 +15,7 @@ from partnerpay.sources.tables import Tables
 
 DETAIL_DDL = ", ".join(
     [f"{c} string" for c in dealer.STATEMENT_KEYS if c not in ("line_number", "subline_number", "tenure")]
-    + ["line_number int", "subline_number bigint", "tenure int", "feed string", "credit_type string",
+    + ["business_event_type string", "line_number int", "subline_number bigint", "tenure int", "feed string", "credit_type string",
        "credit_val decimal(18,4)", "connections int", "comments string", "mrc_less_vat string",
        "ind_rep_mrc string", "ind_rep_tariff_price string", "triple_net string"])
 
