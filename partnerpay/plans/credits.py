@@ -16,7 +16,7 @@ from partnerpay.functions.codes import norm
 from partnerpay.operators.buckets import SUMMARY_BUCKETS, pivot_sum
 from partnerpay.operators.dimensions import latest_periods
 from partnerpay.operators.joins import (CREDIT_KEY, SALE_KEY, credits_on_sale_key,
-                                        match_credits, matched, unmatched)
+                                        match_credits, unmatched)
 from partnerpay.sources.tables import Tables
 
 GROUP = ["partner_code", "period", "feed"]

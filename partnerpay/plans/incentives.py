@@ -18,7 +18,7 @@ from partnerpay.functions.codes import norm
 from partnerpay.functions.periods import is_monthly, monthly_start, trailing_month_labels
 from partnerpay.operators.dimensions import latest_partners, period_bounds
 from partnerpay.operators.joins import month_offsets, to_date_totals
-from partnerpay.plans.deposits import write_full_report, write_period_report
+from partnerpay.plans.deposits import write_full_report
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
 
