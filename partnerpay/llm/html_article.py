@@ -9,6 +9,7 @@ text with few links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,7 +26,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|commentlist|respond|disqus\w*|replies|cookies?|consent|gdpr|notice|alert|popup|modal|"
                        r"overlay|newsletter|subscribe|signup|sidebar|side|widget|related|recommended|share|sharing|social|nav|navbar|navigation|menu|breadcrumbs?|"
-                       r"pagination|pager|footer|masthead|toolbar|skip|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
+                       r"pagination|pager|footer|masthead|toolbar|skip|complementary|contentinfo|search|copyright|colophon|imprint|byline)(?=$|[\s_-])", re.I)
+# A paragraph of an article is only left out for these; other words may just name what it is about.
+PARAGRAPH_FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|cookies?|consent|gdpr|notice|newsletter|subscribe|signup|share|sharing|social|"
+                                 r"breadcrumbs?|footer|copyright|byline)(?=$|[\s_-])", re.I)
+# Elements beside the article that are text by their nature; others must read like it.
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 ul ol dl pre table blockquote figure".split())
+_SENTENCE = re.compile(r"[.!?\u2026\u3002][\"'\u201d\u2019)\]]*$")
+_IMPRINT = re.compile(r"^(?:\u00a9|\(c\)|copyright\b|posted (?:by|on)\b|all rights reserved)", re.I)
 # A list of comments can outgrow its article, so its size does not make it the article.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|comments?-?(?:list|section|area|wrapper)|respond|disqus\w*|replies)(?=$|\s)", re.I)
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
@@ -48,12 +56,27 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    in_article: bool = False
+    block: Element | None = None  # the nearest element around the text that ends lines, or this one
 
 
 def parse(html: str) -> Element:
-    """The page as a tree; unclosed and stray tags are mended the way browsers do for common cases."""
+    """The page as a tree; unclosed and stray tags are mended the way browsers do for common cases.
+
+    Every element is opened and closed once, so the time grows with the length of the page, however badly it is closed.
+    """
     root = at = Element("html")
+    is_open = Counter()
     end = 0
+
+    def leave(last: Element) -> Element:
+        """Close all elements up to ``last``."""
+        up = at
+        while up is not last.parent:
+            is_open[up.name] -= 1
+            up = up.parent
+        return up
+
     for m in _TOKEN.finditer(html):
         if m.start() > end:
             at.parts.append(unescape(html[end:m.start()]))
@@ -62,28 +85,26 @@ def parse(html: str) -> Element:
         if not name:
             continue
         if m[2]:
-            up = at
-            while up.parent and up.name != name:
-                up = up.parent
-            if up.parent:
-                at = up.parent
+            if is_open[name]:
+                up = at
+                while up.name != name or not up.parent:
+                    up = up.parent
+                at = leave(up)
             continue
-        closes = {"p"} if name in BLOCKS else set()
-        closes |= _CLOSES.get(name, set())
-        up = at
-        while up.parent and (up.name in closes or up.name not in BLOCKS):
-            if up.name in closes:
-                at = up.parent
-            up = up.parent
+        closes = _CLOSES.get(name, set()) | ({"p"} if name in BLOCKS else set())
+        while at.block and at.block.name in closes:
+            at = leave(at.block)
         marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m[4]))
         free = name in ("html", "body", "article", "main")
-        furniture = name in SKIPPED or not free and bool(_HIDDEN.search(m[4]))
-        if name == "header" and not _inside(at, "article"):
-            furniture = True
-        new = Element(name, at, furniture, not free and bool(FURNITURE.search(marks)), bool(COMMENTS.search(marks)))
+        furniture = name in SKIPPED or not free and bool(_HIDDEN.search(m[4])) or name == "header" and not at.in_article
+        in_article = at.in_article or name == "article"
+        named = FURNITURE if name != "p" or not in_article else PARAGRAPH_FURNITURE
+        new = Element(name, at, furniture, not free and bool(named.search(marks)), bool(COMMENTS.search(marks)), in_article=in_article)
+        new.block = new if name in BLOCKS else at.block
         at.parts.append(new)
         if name not in VOID and not m[4].rstrip().endswith("/"):
             at = new
+            is_open[name] += 1
     if end < len(html):
         at.parts.append(unescape(html[end:]))
     return root
@@ -164,8 +185,14 @@ def score(root: Element) -> list[Element]:
     return [at for at in elements if at.points > 0]
 
 
+def reads_like_text(at: Element) -> bool:
+    """Whether a short element beside the article belongs to it: it has a sentence, and is no imprint or byline."""
+    lines = text_lines(at)
+    return bool(lines) and not _IMPRINT.search(lines[0]) and (at.name in TEXT_ELEMENTS or any(_SENTENCE.search(line) for line in lines))
+
+
 def main_parts(root: Element) -> list[Element]:
-    """The best element and its siblings with text; a marked article or main element around it wins as a whole."""
+    """The best element and its siblings that score well or hold prose; an article or main element around it wins as a whole."""
     drop_furniture(root)
     scored = score(root)
     if not scored:
@@ -182,7 +209,7 @@ def main_parts(root: Element) -> list[Element]:
     for x in best.parent.parts:
         if isinstance(x, Element) and not x.dropped:
             links = x.link_chars / max(x.chars, 1)
-            if x is best or x.points >= MAIN_SHARE * best.points or x.chars and links < 0.25:
+            if x is best or x.points >= MAIN_SHARE * best.points or x.chars and links < 0.25 and reads_like_text(x):
                 parts.append(x)
     return parts
 
