@@ -9,6 +9,7 @@ graph without a branch are joined to one path.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ TOP = 2000
 _END = b"\xff"
 _SIGNS = bytes(b + 32 if 65 <= b <= 90 else 0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 # Texts are read together up to this many bytes; a longer text is read alone.
-_READ_BYTES = 8 << 20
+_READ_BYTES = 4 << 20
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
@@ -38,16 +39,15 @@ def words_of(texts: list[bytes]) -> list[bytes]:
 
 
 def _readings(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+    waiting, size = defaultdict(list), 0
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            some, size = [], 0
-            for text in texts:
-                if some and size + len(text) > _READ_BYTES:
-                    yield lang, words_of(some)
-                    some, size = [], 0
-                some.append(text)
-                size += len(text)
-            yield lang, words_of(some)
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            if size and size + len(text) > _READ_BYTES:
+                yield from ((of, words_of(texts)) for of, texts in waiting.items())
+                waiting, size = defaultdict(list), 0
+            waiting[lang].append(text)
+            size += len(text)
+    yield from ((of, words_of(texts)) for of, texts in waiting.items())
 
 
 class _Hashes(dict):
