@@ -204,6 +204,20 @@ def create_state_table(store: Store, table: str, columns: str) -> str:
     return store.create(table, f"{columns}, {BUCKET} int", partition_by=[BUCKET])
 
 
+def _bucket_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def insert_new(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str],
+               stamp: dt.datetime | None = None) -> None:
+    """Append rows whose keys the table is known not to hold; nothing is read from it."""
+    if BUCKET in _partition_columns(spark, table) and BUCKET not in rows.columns:
+        rows = rows.withColumn(BUCKET, _bucket_of(keys))
+    if stamp is not None:
+        rows = rows.withColumn("insert_ts", F.lit(stamp).cast("timestamp"))
+    append(spark, table, rows)
+
+
 def insert_if_absent(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str],
                      stamp: dt.datetime | None = None) -> None:
     """Insert-only merge: rows whose key is already in the table (or repeated
@@ -211,13 +225,10 @@ def insert_if_absent(spark: SparkSession, table: str, rows: DataFrame, keys: Seq
     Only the buckets that the new rows fall into are read."""
     new, current = rows.dropDuplicates(list(keys)), spark.table(table)
     if BUCKET in _partition_columns(spark, table):
-        new = new.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(STATE_BUCKETS)).cast("int")).checkpoint()
+        new = new.withColumn(BUCKET, _bucket_of(keys)).checkpoint()
         buckets = [r[0] for r in new.select(BUCKET).distinct().collect()]
         current = current.where(F.col(BUCKET).isin(buckets))
-    new = new.join(current.select(*keys), on=list(keys), how="left_anti")
-    if stamp is not None:
-        new = new.withColumn("insert_ts", F.lit(stamp).cast("timestamp"))
-    append(spark, table, new)
+    insert_new(spark, table, new.join(current.select(*keys), on=list(keys), how="left_anti"), keys, stamp)
 
 
 def update_matched(spark: SparkSession, table: str, keys: DataFrame, on: Sequence[str],

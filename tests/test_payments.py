@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import glob
+import json
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from partnerpay.operators.joins import number_invoice_lines
-from partnerpay.plans import control, loads, payments, settlement, summary
+from partnerpay.plans import control, dealer, invoices, loads, mail, payments, settlement, summary
 from partnerpay.sources import sinks
 from partnerpay.sources.schemas import DDL
 from partnerpay.sources.tables import Tables
+from partnerpay.streaming.mail_stream import start_mail_ingest
 
 LIVE, RUN_DATE = dt.date(2200, 1, 1), dt.date(2026, 5, 10)
 
@@ -188,3 +190,61 @@ def test_restated_runs_tell_late_credits_from_other_changes(spark):
     events = spark.createDataFrame([("ET_A", day(2)), ("ET_A", day(8)), ("ET_NEW", day(8))], "eventtypeid string, insert_ts timestamp")
     found = {r.run_id: tuple(r)[3:] for r in settlement.run_restatement_history(runs, credits, sales, events, kinds).collect()}
     assert found == {1: (day(2), 1, 5, None, None, None), 2: (day(8), 3, 15, 10, 5, 5), 3: (day(8), 0, 0, None, None, None)}
+
+
+def mail_files(folder, names):
+    """Approval mails as delivered files, made up for the tests."""
+    folder.mkdir(parents=True)
+    for name in names:
+        (folder / name).write_text(json.dumps({"mail_from": "a@b", "mail_subject": "Commission Payment File Generation 2026-05-06 April 2026 M 1",
+                                               "mail_body": f"<p>{name}</p>", "mail_received": "2026-05-06T10:00:00.000000"}))
+
+
+def test_stream_of_mails_survives_stops_and_second_deliveries(spark, tmp_path):
+    inbox, checkpoint = mail.create_inbox(sinks.Store(spark)), tmp_path / "checkpoint"
+    ingest = lambda: start_mail_ingest(spark, f"{tmp_path}/in/*", inbox, str(checkpoint), max_files_per_trigger=3).awaitTermination()
+    found = lambda: sorted((r.source_file, r.mail_body) for r in spark.table(inbox).collect())
+    mail_files(tmp_path / "in" / "1", "abcde")
+    ingest()
+    assert found() == [(n, n) for n in "abcde"]
+    # The job stopped after a batch was written but before it was noted as done.
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    for file in (last, last.with_name(f".{last.name}.crc")):
+        file.unlink()
+    # Files of the first batches come again, some of them in later batches of the new start.
+    mail_files(tmp_path / "in" / "2", "fgabhcd")
+    ingest()
+    assert found() == [(n, n) for n in "abcdefgh"]
+
+
+def test_invoice_document_field_by_field(spark):
+    line = {"account_no": "IP_1", "invoice_no": "1100526", "participant_name": " A & B ", "address_line1": "Street", "period_name": "April 2026 M", "invoice_date": RUN_DATE,
+            "period_start_date": dt.date(2026, 4, 1), "period_end_date": dt.date(2026, 4, 30), "vat_rate": D(20)}
+    rows = [{**line, "earning_group": g, "value": D(v)} for g, v in (("Voice b", "1000.50"), ("Voice a", "-0.25"), ("HBB data", "10"), ("mbb data", "20"))]
+    rows += [{**line, "account_no": "IP_2", "invoice_no": "2100526", "earning_group": "Voice", "value": D(-5)}, {**line, "account_no": None, "earning_group": "Voice", "value": D(7)}]
+    kinds = {"value": "decimal(28,4)", "vat_rate": "decimal(13,6)", "invoice_date": "date", "period_start_date": "date", "period_end_date": "date"}
+    lines = spark.createDataFrame([tuple(r.get(c) for c in invoices.LINE_COLUMNS) for r in rows], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in invoices.LINE_COLUMNS))
+    found = {r.account_no: r for r in invoices.invoice_documents(lines, "MONTHLY").collect()}
+    one = found["IP_1"]
+    assert set(found) == {"IP_1", "IP_2"} and found["IP_2"].title == "Self Credit" and found["IP_2"].gross_text == "(6.00)"
+    assert (one.title, one.net, one.vat, one.gross, one.gross_text) == ("Self Billed Invoice", D("1030.25"), D("206.05"), D("1236.30"), "1,236.30")
+    assert (one.name_text, one.invoice_date_text, one.sales_period_text, one.address_line1) == ("A &amp; B", "10/05/2026", "1/4/2026 to 30/4/2026", "Street")
+    assert [(s.section, s.net_text, s.vat_text, s.gross_text, [(x.description, x.value_text, x.vat_text) for x in s.lines]) for s in one.sections] == [
+        ("OTHER", "1,000.25", "200.05", "1,200.30", [("Voice a", "(0.25)", "20%"), ("Voice b", "1,000.50", "20%")]),
+        ("MBB", "20.00", "4.00", "24.00", [("mbb data", "20.00", "20%")]), ("HBB", "10.00", "2.00", "12.00", [("HBB data", "10.00", "20%")])]
+    flat = {r.account_no: r for r in invoices.invoice_documents(lines, "MID MONTHLY").collect()}["IP_1"]
+    assert [(s.section, len(s.lines), s.gross_text) for s in flat.sections] == [("OTHER", 4, "1,236.30")] and flat.sales_period_text is None
+
+
+def test_dealer_extract_holds_payable_rows_of_its_feed(spark):
+    amounts = ["total_payment", "tariff_bonus", "mrcsubsidy_bonus", "mrcshare_bonus", "addon_mrcshare_bonus", "addon_mrcsubs_bonus", "addon_bonus", "promotion_bonus", "usim_refund",
+               "payg_topup_bonus", "payg_revshare", "payg_rebate", "advance_payment_bonus", "miscellaneous"]
+    texts = [c for _, c in dealer.EXTRACT_COLUMNS if c and c not in amounts] + ["source", "feed"]
+    row = {"feed": "PAYM", "source": "Retail", "period_name": "April 2026 M", "partner_code": "IP_1", "is_posted": 0, "total_payment": D(9), "tariff_bonus": D(1), "mrcshare_bonus": D(2), "addon_bonus": D(6)}
+    others = [{"feed": "PAYG"}, {"source": "Legacy"}, {"source": "Business Paid"}, {"source": None}, {"total_payment": D(0)}, {"is_posted": 1}, {"period_name": "March 2026 M"}]
+    columns = [*texts, *amounts, "is_posted"]
+    table = spark.createDataFrame([tuple({**row, **r}.get(c) for c in columns) for r in ({}, *others)], ", ".join(f"{c} {'decimal(18,4)' if c in amounts else 'int' if c == 'is_posted' else 'string'}" for c in columns))
+    [found] = dealer.dealer_extract(table, "PAYM", "April 2026 M").collect()
+    assert (found.partner_code, found.source, found.total_payment, found.tariff_bonus, found.addon_bonus, found.device_bonus) == ("IP_1", "PARTNERPAY", 9, 3, 6, None)
+    assert not {"topup_bonus", "revshare", "rebate"} & set(found.asDict())
+    assert {"topup_bonus", "revshare", "rebate"} < set(dealer.dealer_extract(table, "PAYG", "April 2026 M").first().asDict())
