@@ -156,3 +156,28 @@ left join g m2 on m2.feed = g.feed and m2.partner_code is not distinct from g.pa
 left join g m3 on m3.feed = g.feed and m3.partner_code is not distinct from g.partner_code
   and m3.month_start = g.month_start - interval 3 month
 """
+
+PROPOSED_COMMISSION_SQL = f"""
+with i as (
+  select *, try_strptime('1 ' || regexp_replace(period, ' [Mm]$', ''), '%d %B %Y')::date as mon,
+    coalesce(regexp_full_match(upper(trim(incentive_name)), '{LISTED_PREFIX}({"|".join(LISTED_INCENTIVES)})'), false) as listed
+  from incentives where regexp_full_match(period, '[A-Za-z]+ [0-9]{{4}} [Mm]')),
+k as (select distinct feed, partner_code, period, mon from i where listed),
+f as (
+  select k.*,
+    sum(incentive_amount) filter (listed and i.mon = k.mon) as current_month,
+    sum(incentive_amount) filter (listed and i.mon between date_trunc('quarter', k.mon) and k.mon) as qtd,
+    sum(incentive_amount) filter (listed and i.mon between date_trunc('year', k.mon) and k.mon) as ytd,
+    sum(incentive_amount) filter (i.mon = k.mon - interval 1 month) as month_1,
+    sum(incentive_amount) filter (i.mon = k.mon - interval 2 month) as month_2,
+    sum(incentive_amount) filter (i.mon = k.mon - interval 3 month) as month_3
+  from k join i using (feed, partner_code) group by all),
+t as (select partner_code, period, sum(current_month) as current_month, sum(qtd) as qtd, sum(ytd) as ytd,
+        sum(month_1) as month_1, sum(month_2) as month_2, sum(month_3) as month_3 from f group by all),
+partner as (select * from participants qualify row_number() over (partition by genericattribute12
+  order by removedate desc nulls first, insert_ts desc, participantseq desc) = 1),
+bounds as (select name, startdate, enddate from periods qualify row_number() over (partition by name order by removedate desc nulls first, periodseq desc) = 1)
+select lastname as payeename, startdate as period_start_date, cast(enddate - interval 1 day as date) as period_end_date, period as periodname,
+  current_month, qtd, ytd, month_1, month_2, month_3, partner_code as participantid, case when current_month <> 0 then 1 else 0 end as inv_cnt
+from t join partner on partner_code = 'IP_' || genericattribute12 left join bounds on name = period
+"""
