@@ -13,7 +13,7 @@ from partnerpay.functions.codes import code_in, norm, not_in_keep_null
 from partnerpay.operators.dimensions import lob_mapping
 from partnerpay.operators.joins import SALE_KEY, credits_on_sale_key, once_delivered
 from partnerpay.plans.dealer import EXCLUDED_CREDIT_TYPES
-from partnerpay.plans.invoices import invoice_lines
+from partnerpay.plans.invoices import INVOICE_LINES_SQL, invoice_lines
 from partnerpay.plans.payments import ap_payment_file, ap_payment_lines
 from partnerpay.sources import sinks
 from partnerpay.sources.tables import Tables
@@ -262,3 +262,25 @@ t as (select m, count(*) as connections, sum(paid) as paid, sum(recovered) as re
 select m as connection_month, connections, paid, recovered,
   paid::double * coalesce((select sum(rate) from rate where rate.age > datediff('month', t.m, date '2026-06-01')), 0) as reserve from t
 """
+
+SETTLEMENT_RECONCILIATION_SQL = f"""
+with newest as (select * from participants qualify row_number() over (partition by genericattribute12
+  order by removedate desc nulls first, insert_ts desc, participantseq desc) = 1),
+coded as (select distinct genericattribute1 as g from classifiers where upper(trim(tree_name)) = 'GL STRINGS'),
+payable as (
+  select d.* from (select distinct * from deposits where period = '{DEFAULT_PERIOD}') d join newest on d.partner_code = 'IP_' || genericattribute12
+  where genericattribute7 is null or earning_groups in (select g from coded)),
+amounts as (
+  select 'earned' as source, upper(trim(partner_code)) as partner_code, sum(credit_amount) as amount
+  from ({CREDIT_COMPLETENESS_AUDIT_SQL}) where reason is null and period = '{DEFAULT_PERIOD}' group by all
+  union all select 'invoiced', upper(trim(account_no)), sum(value) from ({INVOICE_LINES_SQL}) group by all
+  union all select 'paid', upper(trim(partner_code)), sum(deposit_amount) from payable group by all),
+t as (
+  select partner_code, coalesce(sum(amount) filter (source = 'earned'), 0) as earned, coalesce(sum(amount) filter (source = 'invoiced'), 0) as invoiced,
+    coalesce(sum(amount) filter (source = 'paid'), 0) as paid, bool_or(source = 'invoiced') as billed, bool_or(source = 'paid') as settled
+  from amounts group by partner_code)
+select partner_code, earned, invoiced, paid, paid - invoiced as difference,
+  case when not billed and not settled then 'NOT SETTLED' when not billed then 'NOT INVOICED' when not settled then 'NOT PAID'
+       when paid = invoiced then 'MATCHED' else 'DIFFERENT' end as status
+from t
+"""
