@@ -8,6 +8,8 @@ trained on labelled findings and removes the false positives.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,15 +20,21 @@ from partnerpay.llm.rows import stored, text_key
 
 SPACE = r"[\x20\x09-\x0D]+"
 CANDIDATE = r"([A-Za-z0-9+/_\-]{16,}={0,2})"
+# Signs listed one by one: Java looks them up in one table, which is faster than comparing with several ranges.
+_KEY_SIGNS, _BLANKS = string.ascii_letters + string.digits + r"+/_\-", r"\x20\x09\x0A\x0B\x0C\x0D"
 CREDENTIAL = r"token|secret|passw|pwd|api[_-]?key|(?<![A-Za-z])key\b|[_-]key\b|auth(?!or(?!i[sz]))|bearer|credential|private"
 ADDRESS_USER = r"://[^\s:/@]*:"
 CREDENTIAL_WORD = rf"(?i){CREDENTIAL}|{ADDRESS_USER}(?:\s|$)"
 # A value in quotes, or else up to white space, the next setting or closing signs.
 _VALUE = r"""(?:(")((?:[^"\\\n]|\\.)++)(")|(')((?:[^'\\\n]|\\.)++)(')|(["'`]?)((?:(?![;&,][\w .-]{0,40}[=:]|["'`;,)\]}]*(?:\s|$))\S)++))"""
-ASSIGNED = rf"""(?i)((?:{CREDENTIAL})[\w.-]*+["'`\]]{{0,2}}[ \t]*+(?::=|=>|={{1,3}}|:(?!//))[ \t]*+(?:(?:bearer|basic)[ \t]+)?)(?!["'`]?\w+://){_VALUE}"""
+# The signs that a credential word can begin with spare most places the search for each word.
+ASSIGNED = rf"""(?i)(?=[tspakbc_\-])((?:{CREDENTIAL})[\w.-]*+["'`\]]{{0,2}}[ \t]*+(?::=|=>|={{1,3}}|:(?!//))[ \t]*+(?:(?:bearer|basic)[ \t]+)?)(?!["'`]?\w+://){_VALUE}"""
 IN_ADDRESS = rf"({ADDRESS_USER})([^\s/]+)(?=@)"
 # Noncharacters, which no text holds, stand around a value so that it stays one word.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
+_MARKED = f"{OPEN}[^{CLOSE}]*+{CLOSE}"
+# Words and blanks without a marked value or a run of 16 key characters.
+_PLAIN_WORDS = rf"(?:(?:[{_KEY_SIGNS}]{{1,15}}+(?![{_KEY_SIGNS}])|[^{_KEY_SIGNS}{_BLANKS}{OPEN}])++(?![^{_BLANKS}{OPEN}])|[{_BLANKS}]++)++"
 # A value that refers to a secret kept elsewhere, or none at all.
 REFERENCE = r"(?i)^[$%]?[{(<\[].*[})>\]]?$|^\$\w+$|^[\w.]+[(\[].*$|^(?:none|null|nil|true|false|undefined)$"
 IDENTIFIER_WORD = r"(?i)sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|hash|build|serial|\bid\b"
@@ -46,10 +54,26 @@ def suspect(text: Column) -> Column:
     return F.coalesce(text.rlike(CANDIDATE) | given | text.contains("://") & text.rlike(IN_ADDRESS), F.lit(False))
 
 
+def near_candidates(marked: Column) -> Column:
+    """A marked text without the words that stand too far from every candidate to be shown beside it.
+
+    Of the words between two candidates the first two and the last three stay.
+    """
+    pieces = F.regexp_extract_all(marked, F.lit(f"{_MARKED}|{_PLAIN_WORDS}|[^{_BLANKS}{OPEN}]++"), F.lit(0))
+    first = lambda part, n: F.regexp_extract(part, rf"^(?:[{_BLANKS}]*+[^{_BLANKS}]++){{0,{n}}}+", 0)
+
+    def ends(piece: Column) -> Column:
+        rest = F.substr(piece, F.length(first(piece, 2)) + 1)
+        return F.concat(first(piece, 2), F.lit(" "), F.reverse(first(F.reverse(rest), 3)))
+
+    return F.array_join(F.transform(pieces, lambda piece: F.when(piece.startswith(OPEN), piece).otherwise(ends(piece))), "")
+
+
 def marked_words(text: Column) -> Column:
-    """The words of a text; a value given to a credential word is one word between ``OPEN`` and ``CLOSE``, blanks included."""
-    marked = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$10 {OPEN}$3$6$9$11{CLOSE} "))
-    return F.regexp_extract_all(marked, F.lit(rf"({OPEN}[^{CLOSE}]*+{CLOSE}|[^\x20\x09-\x0D{OPEN}]++)"))
+    """The words at and near the candidates of a text; a value given to a credential word is one word between ``OPEN`` and ``CLOSE``, blanks included."""
+    replaced = F.regexp_replace(text, F.lit(f"{ASSIGNED}|{IN_ADDRESS}"), F.lit(f"$1$10 {OPEN}$3$6$9$11{CLOSE} "))
+    marked = F.when(text.contains("=") | text.contains(":"), replaced).otherwise(text)
+    return F.regexp_extract_all(near_candidates(marked), F.lit(rf"({_MARKED}|[^\x20\x09-\x0D{OPEN}]++)"))
 
 
 def candidates(text: Column) -> Column:
@@ -63,6 +87,13 @@ def candidates(text: Column) -> Column:
                              translate(array_join(slice({text}, x.i + 2, 2), ' '), '{OPEN}{CLOSE}', '') as after))))""")
 
 
+def found_candidates(docs: DataFrame, text: Column, path: Column) -> DataFrame:
+    """The distinct candidates of all texts with the ``key`` of their text and its ``path``."""
+    worded = docs.filter(suspect(text)).select(text_key(text).alias("key"), path.alias("path"), marked_words(text).alias("words"))
+    # Exploded as they are found: of a named column Spark would also ask, by a second search, whether it is empty.
+    return worded.select("key", "path", F.explode(candidates("words")).alias("found")).select("key", "path", "found.*").distinct()
+
+
 def dictionary(docs: DataFrame, text_col: str, wanted: DataFrame, min_texts: int = DICTIONARY_TEXTS) -> DataFrame:
     """Those ``wanted`` words that stand in at least ``min_texts`` of all texts."""
     words = F.array_distinct(F.split(F.col(text_col), SPACE))
@@ -143,8 +174,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None =
     default generated ones.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    worded = docs.filter(suspect(F.col(text_col))).select(text_key(F.col(text_col)).alias("key"), path.alias("path"), marked_words(F.col(text_col)).alias("words"))
-    found = stored(worded.withColumn("found", candidates("words")).select("key", "path", F.explode("found").alias("found")).select("key", "path", "found.*").distinct())
+    found = stored(found_candidates(docs, F.col(text_col), path))
 
     # Letter runs of the candidates, looked up in a dictionary that the texts themselves give.
     runs = stored(found.select("secret").distinct().select("secret", F.explode(F.regexp_extract_all(F.lower("secret"), F.lit("([a-z]{4,})"))).alias("word")))

@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from partnerpay.llm import licenses, secret_scan
 
@@ -70,3 +71,22 @@ def test_fresh_findings_are_told_apart(spark):
     judged = {r.secret: r.is_secret for r in secret_scan.scan_secrets(table).collect()}
     right = [judged.get(s, False) == is_secret for _, s, is_secret in made]
     assert sum(right) / len(right) >= 0.95
+
+
+def test_search_keeps_only_words_near_candidates(spark):
+    words = [f"w{i}" for i in range(500)]
+    key = "0123456789abcdef0123"
+    words[100] = words[103] = words[400] = key
+    text = " ".join(words[:250]) + "\n" + " ".join(words[250:])
+    table = spark.createDataFrame([(text,)], "text string").select(secret_scan.marked_words(F.col("text")).alias("words"))
+    assert table.select(F.size("words")).first()[0] < 25
+    found = table.select(F.explode(secret_scan.candidates("words")).alias("c")).select("c.*").collect()
+    assert [(r.secret, r.before.strip(), r.after) for r in found] == [
+        (key, "w97 w98 w99", "w101 w102"), (key, f"{key} w101 w102", "w104 w105"), (key, "w397 w398 w399", "w401 w402")]
+
+
+def test_search_of_texts_stands_once_in_the_plan(spark):
+    table = spark.createDataFrame([("token = 0123456789abcdef0123",)], "text string")
+    found = secret_scan.found_candidates(table, F.col("text"), F.lit("src/app.py"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(text") == 1
