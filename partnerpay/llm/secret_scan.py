@@ -22,6 +22,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 CANDIDATE = r"([A-Za-z0-9+/_\-]{16,}={0,2})"
 # Signs listed one by one: Java looks them up in one table, which is faster than comparing with several ranges.
 _KEY_SIGNS, _BLANKS = string.ascii_letters + string.digits + r"+/_\-", r"\x20\x09\x0A\x0B\x0C\x0D"
+# Whether a text holds a candidate run, told by reading each sign once from the start.
+HAS_LONG_RUN = rf"^(?:[{_KEY_SIGNS}]{{0,15}}+[^{_KEY_SIGNS}]++)*+[{_KEY_SIGNS}]{{16}}"
 CREDENTIAL = r"token|secret|passw|pwd|api[_-]?key|(?<![A-Za-z])key\b|[_-]key\b|auth(?!or(?!i[sz]))|bearer|credential|private"
 ADDRESS_USER = r"://[^\s:/@]*:"
 CREDENTIAL_WORD = rf"(?i){CREDENTIAL}|{ADDRESS_USER}(?:\s|$)"
@@ -51,7 +53,7 @@ MIN_CHANCE = 0.5
 def suspect(text: Column) -> Column:
     """Whether a text can hold a candidate; the plain searches for signs spare most texts the slower patterns."""
     given = (text.contains("=") | text.contains(":")) & text.rlike(ASSIGNED)
-    return F.coalesce(text.rlike(CANDIDATE) | given | text.contains("://") & text.rlike(IN_ADDRESS), F.lit(False))
+    return F.coalesce(text.rlike(HAS_LONG_RUN) | given | text.contains("://") & text.rlike(IN_ADDRESS), F.lit(False))
 
 
 def near_candidates(marked: Column) -> Column:
