@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partnerpay.functions.codes import code_in, norm, not_in_keep_null
@@ -89,8 +89,9 @@ def run_restatement_history(runs: DataFrame, credits: DataFrame, sales: DataFram
     late sales and changed event types.
 
     A credit meets its period only once, however often that was run: it is
-    placed in the order of the period's runs and summed there, and only these
-    sums are carried to every later run.
+    placed in the order of the period's runs and summed there. Running totals
+    over these sums give each run what it saw, so the work grows with the
+    credits and the runs, not with their product.
     """
     runs = runs.select("run_id", "period_name", "run_timestamp").dropDuplicates(["run_id"])
     order = F.row_number().over(Window.partitionBy("period_name").orderBy("run_timestamp", "run_id")) - 1
@@ -103,17 +104,30 @@ def run_restatement_history(runs: DataFrame, credits: DataFrame, sales: DataFram
 
     sold = sales.groupBy(*SALE_KEY, "feed").agg(F.min("insert_ts").alias("sold_ts"), F.max(norm("data_source")).alias("sale_source"))
     mapping = lob_mapping(classifiers).select(norm("event_type").alias("event"), norm("credit_type").alias("mapped_type")).distinct()
-    times = runs.groupBy("period_name").agg(F.sort_array(F.collect_list("run_timestamp")).alias("times")).withColumnRenamed("period_name", "period")
+    # One row per period with the times of its runs, and the powers of two up to their number, greatest first.
+    times = runs.groupBy(F.col("period_name").alias("period")).agg(F.sort_array(F.collect_list("run_timestamp")).alias("times"))
+    times = times.withColumn("jumps", F.expr("transform(sequence(length(bin(size(times))) - 1, 0), k -> shiftleft(1, k))"))
     counted = (credits_on_sale_key(credits).where(not_in_keep_null("ga1_event_description", ["VOLUME CNT"]) & ~code_in("credit_type", EXCLUDED_CREDIT_TYPES))
-               .join(times, "period").join(sold, [*SALE_KEY, "feed"]).where(not_in_keep_null("sale_source", ["LEGACY"]))
+               .join(F.broadcast(times.select("period")), "period", "left_semi").join(sold, [*SALE_KEY, "feed"]).where(not_in_keep_null("sale_source", ["LEGACY"]))
                .withColumns({"event": norm("event_type_id"), "mapped_type": norm("credit_type")}).join(mapping, ["event", "mapped_type"], "left_semi"))
-    runs_before = lambda ts: F.size(F.filter("times", lambda t: t < ts))
-    sums = counted.groupBy(F.col("period").alias("period_name"), "event", runs_before(F.greatest("insert_ts", "sold_ts")).alias("seen_from"), runs_before(F.col("insert_ts")).alias("inserted")).agg(
-        F.count("*").alias("n"), F.sum("credit_amount").alias("amount"))
-    known = event_types.select(F.col("insert_ts").alias("event_load"), norm("eventtypeid").alias("event")).distinct()
-    seen = sums.join(runs.select("run_id", "period_name", "turn", "event_load"), "period_name").where("seen_from <= turn").join(known, ["event_load", "event"], "left_semi")
+
+    def runs_before(ts: Column) -> Column:
+        """How many of the sorted ``times`` lie before ``ts``, by halving the range that is left."""
+        return F.aggregate("jumps", F.lit(0), lambda at, jump: F.when(F.get("times", at + jump - 1) < ts, at + jump).otherwise(at))
+
+    # The times join last, so that the credits are not shuffled with them.
+    placed = counted.join(F.broadcast(times), "period").select(
+        F.col("period").alias("period_name"), "event", "credit_amount", runs_before(F.greatest("insert_ts", "sold_ts")).alias("turn"), runs_before(F.col("insert_ts")).alias("inserted"))
+    # Seen first by the run of this turn; late if inserted after the run before it.
+    sums = placed.groupBy("period_name", "event", "turn").agg(
+        F.count("*").alias("n"), F.sum("credit_amount").alias("amount"), F.sum(F.when(F.col("inserted") == F.col("turn"), F.col("credit_amount"))).alias("late"))
+    known = event_types.select(F.col("insert_ts").alias("event_load"), norm("eventtypeid").alias("event")).where("event_load is not null").distinct()
+    seen = sums.join(known, "event").groupBy("period_name", "event_load", "turn").agg(*[F.sum(c).alias(c) for c in ("n", "amount", "late")])
+    turns = runs.select("run_id", "period_name", "event_load", "turn").unionByName(seen, allowMissingColumns=True)
+    upto = Window.partitionBy("period_name", "event_load").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = upto.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = turns.select("run_id", F.sum("n").over(upto).alias("n"), F.sum("amount").over(upto).alias("total"), F.sum("late").over(own).alias("late")).where("run_id is not null")
     money = lambda c, digits=28: F.coalesce(c, F.lit(0)).cast(f"decimal({digits},4)")
-    totals = seen.groupBy("run_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("total"), F.sum(F.when(F.col("inserted") >= F.col("turn"), F.col("amount"))).alias("late"))
     found = runs.join(totals, "run_id", "left").select("*", F.coalesce("n", F.lit(0)).alias("counted_credits"), money(F.col("total")).alias("total_payment"))
     change = (F.col("total_payment") - F.lag("total_payment").over(Window.partitionBy("period_name").orderBy("turn"))).cast("decimal(29,4)")
     late = F.when(F.col("turn") > 0, money(F.col("late")))

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import glob
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal as D
 
@@ -192,6 +193,25 @@ def test_restated_runs_tell_late_credits_from_other_changes(spark):
     assert found == {1: (day(2), 1, 5, None, None, None), 2: (day(8), 3, 15, 10, 5, 5), 3: (day(8), 0, 0, None, None, None)}
 
 
+def test_many_runs_of_a_period_add_up_and_stay_out_of_the_shuffle(spark):
+    hour = lambda n: dt.datetime(2026, 5, 1) + dt.timedelta(hours=n)
+    _, credits, sales, kinds, *_ = feed_tables(spark)
+    runs = spark.createDataFrame([(i, "April 2026 M", hour(2 * i)) for i in range(37)], "run_id bigint, period_name string, run_timestamp timestamp")
+    # Copies of one credit, inserted an hour before every third run, at the time of a run, and after the last one.
+    inserted = [*range(-1, 72, 6), 20, 500]
+    credits = credits.where("creditseq = 1").drop("insert_ts").crossJoin(spark.createDataFrame([(hour(n),) for n in inserted], "insert_ts timestamp"))
+    events = spark.createDataFrame([("ET_A", hour(-9))], "eventtypeid string, insert_ts timestamp")
+    found = settlement.run_restatement_history(runs, credits, sales.withColumn("insert_ts", F.lit(hour(-5))), events, kinds)
+    rows = {r.run_id: r for r in found.collect()}
+    amount = credits.first().credit_amount
+    for i in range(37):
+        seen, late = sum(n < 2 * i or n == 2 * i for n in inserted), sum(2 * i - 2 < n <= 2 * i for n in inserted)
+        assert (rows[i].counted_credits, rows[i].total_payment) == (seen, seen * amount)
+        assert rows[i].late_amount == (late * amount if i else None) and rows[i].other_change == (0 if i else None)
+    plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert not re.search(r"\) Exchange\nInput[^\n]*\btimes#", plan)
+
+
 def mail_files(folder, names):
     """Approval mails as delivered files, made up for the tests."""
     folder.mkdir(parents=True)
