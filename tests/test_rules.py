@@ -108,8 +108,11 @@ def test_price_book_end_date_is_exclusive(spark):
                                    dt.date(2026, 5, 1))],
                                  "mdlt_name string, partner_code string, tariff_code string, product_code string, "
                                  "value decimal(18,4), effective_start_dt date, effective_end_dt date")
-    out = {r["line_number"]: r["missing"] for r in exceptions.effective_price_lookup(sales, book).collect()}
+    found = exceptions.effective_price_lookup(sales, book)
+    out = {r["line_number"]: r["missing"] for r in found.collect()}
     assert out == {30: "N", 1: "Y"}
+    # The book has no fixed size, so no task gets a copy of it.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_to_date_totals_and_exact_month_offsets(spark):
