@@ -15,7 +15,7 @@ from partnerpay.operators.joins import number_invoice_lines
 from partnerpay.plans import control, dealer, invoices, loads, mail, payments, settlement, summary
 from partnerpay.sources import sinks
 from partnerpay.sources.schemas import DDL
-from partnerpay.sources.tables import Tables
+from partnerpay.sources.tables import Tables, read_messages
 from partnerpay.streaming.mail_stream import start_mail_ingest
 
 LIVE, RUN_DATE = dt.date(2200, 1, 1), dt.date(2026, 5, 10)
@@ -237,6 +237,19 @@ def test_stream_of_mails_survives_stops_and_second_deliveries(spark, tmp_path):
     assert found() == [(n, n) for n in "abcdefgh"]
 
 
+def test_streamed_batch_is_one_file_of_the_inbox(spark, tmp_path):
+    inbox, names = mail.create_inbox(sinks.Store(spark)), [f"{n:02}" for n in range(40)]
+    mail_files(tmp_path / "in" / "1", names)
+    start_mail_ingest(spark, f"{tmp_path}/in/*", inbox, f"{tmp_path}/checkpoint", max_files_per_trigger=10).awaitTermination()
+    rows = spark.table(inbox).select("source_file", "_metadata.file_path").collect()
+    # The first batch is checked against the inbox and dealt out by key; the other three are one file each.
+    assert sorted(r.source_file for r in rows) == names and len({r.file_path for r in rows}) <= 10 + 3
+    # Mails of the stream are also found by a load without it, and by an update.
+    mail.ingest(spark, inbox, read_messages(spark, f"{tmp_path}/in/1"))
+    mail.mark_processed(spark, inbox, spark.createDataFrame([("39",)], "source_file string"))
+    assert sorted((r.source_file, r.processed) for r in spark.table(inbox).collect()) == [(n, "Y" if n == "39" else "N") for n in names]
+
+
 def test_invoice_document_field_by_field(spark):
     line = {"account_no": "IP_1", "invoice_no": "1100526", "participant_name": " A & B ", "address_line1": "Street", "period_name": "April 2026 M", "invoice_date": RUN_DATE,
             "period_start_date": dt.date(2026, 4, 1), "period_end_date": dt.date(2026, 4, 30), "vat_rate": D(20)}
